@@ -4,9 +4,12 @@ Each parser adds a boolean ``good`` column beside the parsed fields, so the
 typed rows and the quarantine of rejected payloads come from one expression
 and together cover every message exactly once.
 
-Parsing happens before de-duplication: copies of a message carry the same
-payload, so dropping copies after the payload has been narrowed to a few
-fields shuffles far less data than dropping them on the raw rows.
+A message id (or Kafka record key) counts once: the copy that arrived first
+decides, both its fields and whether it is good.  Payloads are parsed once,
+before the de-duplicating shuffle, and a good row's raw payload is dropped
+there, so the shuffle carries a few narrow fields instead of the raw JSON.
+The first copy is picked with one ``row_number()`` window per key, sorted on
+the reduce side only, and the good/bad split is applied above that window.
 
 Record shapes:
 
@@ -19,7 +22,7 @@ Record shapes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +56,34 @@ def _all_present(*cols: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def first_copies(rows: DataFrame, key: list[str], arrival: str) -> DataFrame:
+    """One row per key: the copy with the earliest ``arrival``, ties by payload hash."""
+    order = Window.partitionBy(*key).orderBy(F.col(arrival).asc(), F.col("_tie").asc())
+    return rows.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy", "_tie")
+
+
+def _narrow(parsed: DataFrame, payload: str) -> DataFrame:
+    """Keep a payload only where the parse rejected it (for the quarantine)."""
+    return parsed.withColumn(payload, F.when(~F.col("good"), F.col(payload)))
+
+
+def _first_parsed(messages: DataFrame, parse) -> DataFrame:
+    """Parse pub/sub deliveries and keep each message id's first-arriving copy."""
+    rows = messages.select("message_id", "ts", "received_at", "data", F.xxhash64("data").alias("_tie"))
+    return first_copies(_narrow(parse(rows), "data"), MESSAGE_KEY, "received_at")
+
+
+def _first_parsed_records(records: DataFrame) -> DataFrame:
+    """Parse Kafka records and keep one copy per (topic, partition, offset)."""
+    rows = records.select(*KAFKA_KEY, "ts", "value", F.xxhash64("value").alias("_tie"))
+    return first_copies(_narrow(parse_nested_authors(rows), "value"), KAFKA_KEY, "ts")
+
+
+def rejected_messages(first: DataFrame) -> DataFrame:
+    """Messages a parser rejected: ``message_id, publish_time, data``."""
+    return first.where(~F.col("good")).select("message_id", F.col("ts").alias("publish_time"), "data")
+
+
 # ---------------------------------------------------------------- Kafka posts
 
 
@@ -78,24 +109,19 @@ def nested_authors(records: DataFrame, keep_record_key: bool = False) -> DataFra
     Rows are not de-duplicated by author: an author appears once per record.
     With ``keep_record_key`` the topic, partition and offset stay as columns.
     """
-    parsed = parse_nested_authors(records.select(*KAFKA_KEY, "ts", "value"))
-    authors = (
-        parsed.where("good")
-        .select(*KAFKA_KEY, "ts", "user_id", "screen_name", "followers_count")
-        .dropDuplicates(KAFKA_KEY)
-    )
-    return authors if keep_record_key else authors.drop(*KAFKA_KEY)
+    keys = KAFKA_KEY if keep_record_key else []
+    return _first_parsed_records(records).where("good").select(*keys, "ts", "user_id", "screen_name", "followers_count")
 
 
 def bad_kafka_records(records: DataFrame) -> DataFrame:
     """Distinct Kafka records from which no author can be extracted."""
-    parsed = parse_nested_authors(records.select(*KAFKA_KEY, "value"))
-    return parsed.where(~F.col("good")).select(*KAFKA_KEY, "value").dropDuplicates(KAFKA_KEY)
+    return _first_parsed_records(records).where(~F.col("good")).select(*KAFKA_KEY, "value")
 
 
 def kafka_payloads(records: DataFrame) -> DataFrame:
     """Drop broker metadata: one ``ts, value`` message per distinct record, unparsed."""
-    return records.select(*KAFKA_KEY, "ts", "value").dropDuplicates(KAFKA_KEY).drop(*KAFKA_KEY)
+    rows = records.select(*KAFKA_KEY, "ts", "value", F.xxhash64("value").alias("_tie"))
+    return first_copies(rows, KAFKA_KEY, "ts").select("ts", "value")
 
 
 # -------------------------------------------------------------- flat authors
@@ -117,13 +143,8 @@ def parse_flat_authors(messages: DataFrame, data: str = "data") -> DataFrame:
 
 def flat_authors(messages: DataFrame) -> DataFrame:
     """``ts, user_id, screen_name, followers_count`` of each distinct good profile message."""
-    parsed = parse_flat_authors(messages.select("message_id", "ts", "data"))
-    return (
-        parsed.where("good")
-        .select("message_id", "ts", "user_id", "screen_name", "followers_count")
-        .dropDuplicates(MESSAGE_KEY)
-        .drop("message_id")
-    )
+    first = _first_parsed(messages, parse_flat_authors)
+    return first.where("good").select("ts", "user_id", "screen_name", "followers_count")
 
 
 # ----------------------------------------------------------------- post texts
@@ -137,10 +158,14 @@ def parse_post_texts(messages: DataFrame, data: str = "data") -> DataFrame:
     )
 
 
+def first_post_texts(messages: DataFrame) -> DataFrame:
+    """Post messages parsed for their text, one first-arriving copy per message id."""
+    return _first_parsed(messages, parse_post_texts)
+
+
 def post_texts(messages: DataFrame) -> DataFrame:
     """``message_id, ts, text`` of each distinct post message that is a JSON object."""
-    parsed = parse_post_texts(messages.select("message_id", "ts", "data"))
-    return parsed.where("good").select("message_id", "ts", "text").dropDuplicates(MESSAGE_KEY)
+    return first_post_texts(messages).where("good").select("message_id", "ts", "text")
 
 
 # ------------------------------------------------------------ keyed profiles
@@ -176,10 +201,14 @@ def parse_profiles(messages: DataFrame, data: str = "data") -> DataFrame:
 PROFILE_COLUMNS = ["message_id", "ts", "user_id", "name", "screen_name", "friends_count", "followers_count"]
 
 
+def first_profiles_parsed(messages: DataFrame) -> DataFrame:
+    """Profile messages parsed, one first-arriving copy per message id (good and bad)."""
+    return _first_parsed(messages, parse_profiles)
+
+
 def keyed_profiles(messages: DataFrame) -> DataFrame:
     """Typed profile rows of the distinct good profile messages."""
-    parsed = parse_profiles(messages.select("message_id", "ts", "data"))
-    return parsed.where("good").select(*PROFILE_COLUMNS).dropDuplicates(MESSAGE_KEY)
+    return first_profiles_parsed(messages).where("good").select(*PROFILE_COLUMNS)
 
 
 # --------------------------------------------------------------- keyed posts
@@ -204,32 +233,27 @@ def parse_posts(messages: DataFrame, data: str = "data") -> DataFrame:
 POST_COLUMNS = ["message_id", "ts", "user_id", "id", "source", "text"]
 
 
+def first_posts_parsed(messages: DataFrame) -> DataFrame:
+    """Post messages parsed, one first-arriving copy per message id (good and bad)."""
+    return _first_parsed(messages, parse_posts)
+
+
 def keyed_posts(messages: DataFrame) -> DataFrame:
     """Typed post rows of the distinct good post messages."""
-    parsed = parse_posts(messages.select("message_id", "ts", "data"))
-    return parsed.where("good").select(*POST_COLUMNS).dropDuplicates(MESSAGE_KEY)
+    return first_posts_parsed(messages).where("good").select(*POST_COLUMNS)
 
 
 # ---------------------------------------------------------------- quarantine
 
 
-def rejected_messages(parsed: DataFrame) -> DataFrame:
-    """Distinct messages a parser rejected: ``message_id, publish_time, data``."""
-    return (
-        parsed.where(~F.col("good"))
-        .select("message_id", F.col("ts").alias("publish_time"), "data")
-        .dropDuplicates(MESSAGE_KEY)
-    )
-
-
 def bad_profile_messages(messages: DataFrame) -> DataFrame:
-    return rejected_messages(parse_profiles(messages.select("message_id", "ts", "data")))
+    return rejected_messages(first_profiles_parsed(messages))
 
 
 def bad_post_messages(messages: DataFrame) -> DataFrame:
-    return rejected_messages(parse_posts(messages.select("message_id", "ts", "data")))
+    return rejected_messages(first_posts_parsed(messages))
 
 
 def bad_post_text_messages(messages: DataFrame) -> DataFrame:
     """Post messages that are not JSON objects (what the word counts skip)."""
-    return rejected_messages(parse_post_texts(messages.select("message_id", "ts", "data")))
+    return rejected_messages(first_post_texts(messages))

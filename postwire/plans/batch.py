@@ -151,11 +151,10 @@ def word_count_backfill(
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "word_count_backfill")
-    parsed = records.parse_post_texts(_messages(spark, tables_dir, POSTS).select("message_id", "ts", "data"))
-    good = parsed.where("good").select("message_id", "ts", "text").dropDuplicates(records.MESSAGE_KEY)
-    counts = words.count_words(words.word_occurrences(good), seconds)
+    first = records.first_post_texts(_messages(spark, tables_dir, POSTS))
+    counts = words.count_words(words.word_occurrences(first.where("good")), seconds)
     write_windowed_text(words.word_count_lines(counts), f"{out}/lines", shards)
-    records.rejected_messages(parsed).write.mode("append").parquet(f"{out}/quarantine")
+    records.rejected_messages(first).write.mode("append").parquet(f"{out}/quarantine")
     return read_word_counts(spark, f"{out}/lines")
 
 
@@ -222,10 +221,10 @@ def source_digest_backfill(
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "source_digest_backfill")
-    profile_rows = records.parse_profiles(_messages(spark, tables_dir, PROFILES).select("message_id", "ts", "data"))
-    post_rows = records.parse_posts(_messages(spark, tables_dir, POSTS).select("message_id", "ts", "data"))
-    good_profiles = profile_rows.where("good").select(*records.PROFILE_COLUMNS).dropDuplicates(records.MESSAGE_KEY)
-    good_posts = post_rows.where("good").select(*records.POST_COLUMNS).dropDuplicates(records.MESSAGE_KEY)
+    profile_rows = records.first_profiles_parsed(_messages(spark, tables_dir, PROFILES))
+    post_rows = records.first_posts_parsed(_messages(spark, tables_dir, POSTS))
+    good_profiles = profile_rows.where("good").select(*records.PROFILE_COLUMNS)
+    good_posts = post_rows.where("good").select(*records.POST_COLUMNS)
     digests = digest.digest_messages(digest.source_digests(good_profiles, good_posts, source, seconds))
     published = digests.select(
         "window_start",

@@ -1,11 +1,14 @@
 -- Messages ignored as late (window end + 60 s slack <= first arrival), per
 -- table and 60-second window, with the largest delay in whole seconds.
-WITH arrivals AS (
-    SELECT 'posts' AS topic, message_id, min(publish_time) AS ts, min(received_at) AS received_at
-    FROM post_messages GROUP BY message_id
+WITH deliveries AS (
+    SELECT 'posts' AS topic, message_id, publish_time, received_at FROM post_messages
     UNION ALL
-    SELECT 'profiles' AS topic, message_id, min(publish_time) AS ts, min(received_at) AS received_at
-    FROM profile_messages GROUP BY message_id
+    SELECT 'profiles' AS topic, message_id, publish_time, received_at FROM profile_messages
+), arrivals AS (
+    SELECT topic, message_id, publish_time AS ts, received_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY topic, message_id ORDER BY received_at, publish_time) AS copy
+          FROM deliveries)
+    WHERE copy = 1
 ), windowed AS (
     SELECT topic, ts, received_at,
            time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start
