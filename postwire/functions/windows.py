@@ -17,6 +17,12 @@ def check_seconds(seconds: int, what: str = "window length") -> int:
     return int(seconds)
 
 
+def check_slack(seconds: int) -> int:
+    if int(seconds) != seconds or seconds < 0:
+        raise ValueError(f"slack must be a whole number of seconds >= 0, got {seconds!r}")
+    return int(seconds)
+
+
 def tumbling(ts: Column | str, seconds: int) -> Column:
     """The ``window`` struct (start, end) of a row's event time."""
     return F.window(ts, f"{check_seconds(seconds)} seconds")
