@@ -49,6 +49,19 @@ _PROFILE_KEYS = ["user.id", "user.name", "user.screen_name", "user.friends_count
 _POST_KEYS = ["id", "source", "text", "user.id"]
 
 
+_PARSED = "_parsed"
+
+
+def _with_parsed(rows: DataFrame, payload: str, fields) -> tuple[DataFrame, Column]:
+    """Add the parsed payload as one struct column, so each payload is parsed once.
+
+    Deriving several fields straight from one ``from_json`` expression lets
+    the optimizer copy the parse into each of them; a struct column that the
+    next projection reads field by field is parsed a single time.
+    """
+    return rows.withColumn(_PARSED, parse_object(F.col(payload), fields)), F.col(_PARSED)
+
+
 def _all_present(*cols: Column) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -59,7 +72,10 @@ def _all_present(*cols: Column) -> Column:
 def first_copies(rows: DataFrame, key: list[str], arrival: str) -> DataFrame:
     """One row per key: the copy with the earliest ``arrival``, ties by payload hash."""
     order = Window.partitionBy(*key).orderBy(F.col(arrival).asc(), F.col("_tie").asc())
-    return rows.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy", "_tie")
+    # Copies are rare, so a map-side partial top-1 would sort every row to drop
+    # almost none; testing ``copy - 1 = 0`` keeps Spark from adding that step.
+    first = (F.col("_copy") - 1) == 0
+    return rows.withColumn("_copy", F.row_number().over(order)).where(first).drop("_copy", "_tie")
 
 
 def _narrow(parsed: DataFrame, payload: str) -> DataFrame:
@@ -94,13 +110,13 @@ def parse_nested_authors(records: DataFrame, value: str = "value") -> DataFrame:
     ``screen_name`` and ``followers_count``, the count reading as a decimal
     number.  A quoted or replied-to post's author is never read.
     """
-    parsed = parse_object(F.col(value), [("user", _USER_OBJECT)])
+    rows, parsed = _with_parsed(records, value, [("user", _USER_OBJECT)])
     user = parsed.getField("user")
     uid, name, count = user.getField("id"), user.getField("screen_name"), user.getField("followers_count")
     good = is_json_object(parsed) & _all_present(uid, name, count) & is_decimal(count)
-    return records.withColumns(
+    return rows.withColumns(
         {"good": good, "user_id": uid, "screen_name": name, "followers_count": count}
-    )
+    ).drop(_PARSED)
 
 
 def nested_authors(records: DataFrame, keep_record_key: bool = False) -> DataFrame:
@@ -133,12 +149,12 @@ def parse_flat_authors(messages: DataFrame, data: str = "data") -> DataFrame:
     Good: a JSON object with non-null ``user.id``, ``user.screen_name`` and
     ``user.followers_count``, the count reading as a decimal number.
     """
-    parsed = parse_object(F.col(data), _FLAT_AUTHOR_KEYS)
+    rows, parsed = _with_parsed(messages, data, _FLAT_AUTHOR_KEYS)
     uid, name, count = (parsed.getField(k) for k in _FLAT_AUTHOR_KEYS)
     good = is_json_object(parsed) & _all_present(uid, name, count) & is_decimal(count)
-    return messages.withColumns(
+    return rows.withColumns(
         {"good": good, "user_id": uid, "screen_name": name, "followers_count": count}
-    )
+    ).drop(_PARSED)
 
 
 def flat_authors(messages: DataFrame) -> DataFrame:
@@ -152,10 +168,10 @@ def flat_authors(messages: DataFrame) -> DataFrame:
 
 def parse_post_texts(messages: DataFrame, data: str = "data") -> DataFrame:
     """Add ``good, text``: any JSON object is good; absent or null text is ``''``."""
-    parsed = parse_object(F.col(data), ["text"])
-    return messages.withColumns(
+    rows, parsed = _with_parsed(messages, data, ["text"])
+    return rows.withColumns(
         {"good": is_json_object(parsed), "text": F.coalesce(parsed.getField("text"), F.lit(""))}
-    )
+    ).drop(_PARSED)
 
 
 def first_post_texts(messages: DataFrame) -> DataFrame:
@@ -178,7 +194,7 @@ def parse_profiles(messages: DataFrame, data: str = "data") -> DataFrame:
     absent, null, or a whole number within 32 bits (as a number or a numeric
     string).  ``user_id`` is the id's text, so ``'01'`` stays ``'01'``.
     """
-    parsed = parse_object(F.col(data), _PROFILE_KEYS)
+    rows, parsed = _with_parsed(messages, data, _PROFILE_KEYS)
     uid, name, screen, friends, followers = (parsed.getField(k) for k in _PROFILE_KEYS)
     good = (
         is_json_object(parsed)
@@ -186,7 +202,7 @@ def parse_profiles(messages: DataFrame, data: str = "data") -> DataFrame:
         & is_absent_or_int32(friends)
         & is_absent_or_int32(followers)
     )
-    return messages.withColumns(
+    return rows.withColumns(
         {
             "good": good,
             "user_id": uid,
@@ -195,7 +211,7 @@ def parse_profiles(messages: DataFrame, data: str = "data") -> DataFrame:
             "friends_count": whole_int32_value(friends),
             "followers_count": whole_int32_value(followers),
         }
-    )
+    ).drop(_PARSED)
 
 
 PROFILE_COLUMNS = ["message_id", "ts", "user_id", "name", "screen_name", "friends_count", "followers_count"]
@@ -216,10 +232,10 @@ def keyed_profiles(messages: DataFrame) -> DataFrame:
 
 def parse_posts(messages: DataFrame, data: str = "data") -> DataFrame:
     """Add ``good, user_id, id, source, text``: good is a JSON object with ``user.id``."""
-    parsed = parse_object(F.col(data), _POST_KEYS)
+    rows, parsed = _with_parsed(messages, data, _POST_KEYS)
     uid = parsed.getField("user.id")
     good = is_json_object(parsed) & F.coalesce(uid.isNotNull(), F.lit(False))
-    return messages.withColumns(
+    return rows.withColumns(
         {
             "good": good,
             "user_id": uid,
@@ -227,7 +243,7 @@ def parse_posts(messages: DataFrame, data: str = "data") -> DataFrame:
             "source": parsed.getField("source"),
             "text": parsed.getField("text"),
         }
-    )
+    ).drop(_PARSED)
 
 
 POST_COLUMNS = ["message_id", "ts", "user_id", "id", "source", "text"]

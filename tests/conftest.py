@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,6 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("postwire-tests")
@@ -20,7 +18,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
