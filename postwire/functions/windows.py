@@ -36,3 +36,8 @@ def window_start(ts: Column | str, seconds: int) -> Column:
 def with_window(df: DataFrame, seconds: int, ts: str = "ts") -> DataFrame:
     """Add ``window_start`` for a tumbling window of ``seconds`` on ``ts``."""
     return df.withColumn("window_start", window_start(ts, seconds))
+
+
+def tumbling_windows(df: DataFrame, seconds: int, ts: str = "ts") -> DataFrame:
+    """Add the ``window`` struct of a tumbling window of ``seconds`` on ``ts``."""
+    return df.withColumn("window", tumbling(ts, seconds))

@@ -187,3 +187,30 @@ def test_json_output_round_trips(spark):
     df = spark.createDataFrame([("u", [text])], "username STRING, tweets ARRAY<STRING>")
     value = digest.digest_messages(df).first().value
     assert json.loads(value) == {"username": "u", "tweets": [text]}
+
+
+def test_split_then_drop_empty_equals_words(spark):
+    texts = records.post_texts(msgs(spark, ['{"text":"  don\'t 1a  b_c!"}', '{"text":""}']))
+    dropped = word_ops.drop_empty_words(word_ops.split_tokens(texts))
+    assert sorted(r.word for r in dropped.collect()) == sorted(r.word for r in word_ops.word_tokens(texts).collect())
+
+
+def test_cogroup_by_user_keeps_one_sided_groups(spark):
+    profiles = records.keyed_profiles(msgs(spark, ['{"user.id":"1","user.screen_name":"a"}', '{"user.id":"2"}']))
+    posts = records.keyed_posts(msgs(spark, ['{"user.id":"1","source":"web","text":"x"}', '{"user.id":"3","text":"y"}']))
+    rows = {r.user_id: (len(r.profiles), len(r.posts)) for r in digest.cogroup_by_user(profiles, posts, None).collect()}
+    assert rows == {"1": (1, 1), "2": (1, 0), "3": (0, 1)}
+
+
+def test_kafka_connector_columns_map_to_landed_records(spark):
+    # Shaped like Spark's Kafka source output; the payload is made up for the test.
+    from postwire.sources.kafka import kafka_records
+
+    raw = spark.createDataFrame(
+        [(b"42", b'{"user":{"id":42,"screen_name":"a","followers_count":300}}', "posts", 3, 17, T0, 0)],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT",
+    )
+    landed = kafka_records(raw)
+    assert landed.columns == ["topic", "kafka_partition", "record_offset", "key", "value", "ts", "timestamp_type"]
+    out = audience.keyed_author_messages(audience.followers_above(records.nested_authors(landed), 200)).collect()
+    assert [(r.key, r.value) for r in out] == [("42", '{"id":"42","screen_name":"a","followers_count":"300"}')]
