@@ -8,8 +8,9 @@ A message id (or Kafka record key) counts once: the copy that arrived first
 decides, both its fields and whether it is good.  Payloads are parsed once,
 before the de-duplicating shuffle, and a good row's raw payload is dropped
 there, so the shuffle carries a few narrow fields instead of the raw JSON.
-The first copy is picked with one ``row_number()`` window per key, sorted on
-the reduce side only, and the good/bad split is applied above that window.
+The first copy is picked with one ``row_number()`` window per key (each task
+keeps its own first copy per key before the shuffle), and the good/bad split
+is applied above that window.
 
 Record shapes:
 
@@ -72,10 +73,10 @@ def _all_present(*cols: Column) -> Column:
 def first_copies(rows: DataFrame, key: list[str], arrival: str) -> DataFrame:
     """One row per key: the copy with the earliest ``arrival``, ties by payload hash."""
     order = Window.partitionBy(*key).orderBy(F.col(arrival).asc(), F.col("_tie").asc())
-    # Copies are rare, so a map-side partial top-1 would sort every row to drop
-    # almost none; testing ``copy - 1 = 0`` keeps Spark from adding that step.
-    first = (F.col("_copy") - 1) == 0
-    return rows.withColumn("_copy", F.row_number().over(order)).where(first).drop("_copy", "_tie")
+    # ``row_number() = 1`` lets Spark keep each task's first copy per key before
+    # the shuffle (window group limit), so even a redelivery storm of one
+    # message reaches the final sort as one row per task.
+    return rows.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy", "_tie")
 
 
 def _narrow(parsed: DataFrame, payload: str) -> DataFrame:

@@ -18,7 +18,7 @@ from postwire.operators import audience, delivery, digest, profiles, records, sk
 from postwire.session import run_folder
 from postwire.sources.landed import KAFKA_RECORDS, POSTS, PROFILES, messages_view, read_landed
 from postwire.sources.message_table import read_message_table
-from postwire.sources.text_files import read_word_counts, write_windowed_text
+from postwire.sources.text_files import write_windowed_text
 
 # ------------------------------------------------------------------ inputs
 
@@ -145,9 +145,11 @@ def word_count_backfill(
 ) -> DataFrame:
     """Recount words per window over the whole history and write ``word:count`` shards.
 
-    Writes ``<output>/lines`` (at most ``shards`` text files per window) and
+    Writes ``<output>/lines`` (at most ``shards`` text files per window, read
+    back with ``postwire.sources.text_files.read_word_counts``) and
     ``<output>/quarantine`` (payloads that are not JSON objects), and returns
-    the counts read back from the shards.
+    the counts the shards were written from.  Listing thousands of window
+    folders back costs more than recounting, so the counts are not re-read.
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "word_count_backfill")
@@ -155,7 +157,7 @@ def word_count_backfill(
     counts = words.count_words(words.word_occurrences(first.where("good")), seconds)
     write_windowed_text(words.word_count_lines(counts), f"{out}/lines", shards)
     records.rejected_messages(first).write.mode("append").parquet(f"{out}/quarantine")
-    return read_word_counts(spark, f"{out}/lines")
+    return counts
 
 
 def top_words_per_window(spark: SparkSession, tables_dir: str, seconds: int = 3600, k: int = 10) -> DataFrame:

@@ -174,3 +174,21 @@ def test_approximate_summaries_within_bounds(spark, scale):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * len(vals) <= q * len(vals) <= hi + 0.01 * len(vals)
+
+
+def test_word_count_backfill_shards_hold_the_counts(spark, data_root, tmp_path):
+    import os
+
+    from postwire.sources.text_files import read_word_counts
+
+    d = f"{data_root}/sf0.001"
+    out = str(tmp_path / "wc")
+    counts = batch.word_count_backfill(spark, d, seconds=60, shards=2, output=out)
+    back = read_word_counts(spark, f"{out}/lines")
+    assert bag(back.collect()) == bag(counts.collect()) == bag(brute.windowed_word_counts(table_rows(d, "post_messages"), 60))
+    for folder in os.listdir(f"{out}/lines"):
+        if folder.startswith("window_start="):
+            files = [f for f in os.listdir(f"{out}/lines/{folder}") if f.endswith(".txt")]
+            assert 1 <= len(files) <= 2
+    quarantined = {r.message_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert quarantined == {r["message_id"] for r in table_rows(d, "post_messages")} - {m for m, _ts, _t in brute.post_texts(table_rows(d, "post_messages"))}

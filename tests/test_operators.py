@@ -214,3 +214,15 @@ def test_kafka_connector_columns_map_to_landed_records(spark):
     assert landed.columns == ["topic", "kafka_partition", "record_offset", "key", "value", "ts", "timestamp_type"]
     out = audience.keyed_author_messages(audience.followers_above(records.nested_authors(landed), 200)).collect()
     assert [(r.key, r.value) for r in out] == [("42", '{"id":"42","screen_name":"a","followers_count":"300"}')]
+
+
+def test_redelivery_storm_of_one_message_counts_once(spark):
+    # A made-up message redelivered 3,000 times, spread over several partitions.
+    payload = '{"user.id":"7","source":"android","text":"hot hot"}'
+    rows = [("hot", T0, T0.replace(second=i % 60, microsecond=i), payload) for i in range(3000)]
+    rows += [("cold", T0, T0, '{"user.id":"8","text":"cold"}')]
+    m = spark.createDataFrame(rows, "message_id STRING, ts TIMESTAMP, received_at TIMESTAMP, data STRING").repartition(6)
+    posts = records.keyed_posts(m).collect()
+    assert sorted(r.message_id for r in posts) == ["cold", "hot"]
+    counts = word_ops.count_words(word_ops.word_occurrences(records.post_texts(m)), 60).collect()
+    assert sorted((r.word, r.n) for r in counts) == [("cold", 1), ("hot", 2)]

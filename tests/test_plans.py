@@ -47,3 +47,8 @@ def test_word_count_and_digest_shuffles(spark, tables):
     assert exchanges(text) == 2 and "partial_count" in text
     # Copies of each input, then one exchange on (window, user id) for the union.
     assert exchanges(plan(batch.source_digest_unwindowed(spark, tables))) == 3
+
+
+def test_first_copy_is_kept_per_task_before_the_shuffle(spark, tables):
+    text = plan(batch.keyed_posts(spark, tables))
+    assert "WindowGroupLimit" in text and "Partial" in text
