@@ -10,6 +10,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,10 +154,12 @@ def word_count_backfill(
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "word_count_backfill")
-    first = records.first_post_texts(_messages(spark, tables_dir, POSTS))
+    # Both outputs read the parsed first copies; keep them rather than parse twice.
+    first = records.first_post_texts(_messages(spark, tables_dir, POSTS)).persist(StorageLevel.MEMORY_AND_DISK)
     counts = words.count_words(words.word_occurrences(first.where("good")), seconds)
     write_windowed_text(words.word_count_lines(counts), f"{out}/lines", shards)
     records.rejected_messages(first).write.mode("append").parquet(f"{out}/quarantine")
+    first.unpersist()
     return counts
 
 
@@ -223,8 +226,10 @@ def source_digest_backfill(
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "source_digest_backfill")
-    profile_rows = records.first_profiles_parsed(_messages(spark, tables_dir, PROFILES))
-    post_rows = records.first_posts_parsed(_messages(spark, tables_dir, POSTS))
+    # Digests and quarantines read the same parsed first copies; keep them
+    # rather than parse each input once per output.
+    profile_rows = records.first_profiles_parsed(_messages(spark, tables_dir, PROFILES)).persist(StorageLevel.MEMORY_AND_DISK)
+    post_rows = records.first_posts_parsed(_messages(spark, tables_dir, POSTS)).persist(StorageLevel.MEMORY_AND_DISK)
     good_profiles = profile_rows.where("good").select(*records.PROFILE_COLUMNS)
     good_posts = post_rows.where("good").select(*records.POST_COLUMNS)
     digests = digest.digest_messages(digest.source_digests(good_profiles, good_posts, source, seconds))
@@ -237,6 +242,8 @@ def source_digest_backfill(
     published.write.mode("append").parquet(f"{out}/digests")
     records.rejected_messages(profile_rows).write.mode("append").parquet(f"{out}/quarantine/profiles")
     records.rejected_messages(post_rows).write.mode("append").parquet(f"{out}/quarantine/posts")
+    profile_rows.unpersist()
+    post_rows.unpersist()
     table = read_message_table(spark, f"{out}/digests", schema="window_start TIMESTAMP, user_id STRING, ts TIMESTAMP, value STRING")
     parsed = F.from_json("value", "username STRING, tweets ARRAY<STRING>")
     return table.select("window_start", "user_id", parsed.getField("username").alias("username"), parsed.getField("tweets").alias("tweets"))
