@@ -31,7 +31,7 @@ def kafka(spark, values, ts=T0):
     )
 
 
-# ------------------------------------------------------- reference test cases
+# --------------------------------------------------------------- golden cases
 
 
 def test_word_count_golden(spark):
