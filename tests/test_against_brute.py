@@ -192,3 +192,165 @@ def test_word_count_backfill_shards_hold_the_counts(spark, data_root, tmp_path):
             assert 1 <= len(files) <= 2
     quarantined = {r.message_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantined == {r["message_id"] for r in table_rows(d, "post_messages")} - {m for m, _ts, _t in brute.post_texts(table_rows(d, "post_messages"))}
+
+
+# --------------------------------------------------------- further reports
+
+
+def _kafka_authors_with_keys(kafka_rows):
+    out = {}
+    for r in kafka_rows:
+        obj = brute.json_object(r["value"])
+        user = obj.get("user") if obj else None
+        u = user.value if user is not None and isinstance(user.value, dict) else None
+        vals = [brute.text(u, k) for k in ("id", "screen_name", "followers_count")]
+        if u is None or any(v is None for v in vals) or brute.as_double(vals[2]) is None:
+            continue
+        out[(r["topic"], r["kafka_partition"], r["record_offset"])] = (brute.naive(r["ts"]), *vals)
+    return out
+
+
+def _above(c, n=200):
+    d = brute.as_double(c)
+    return not math.isnan(d) and d > n
+
+
+def test_author_windows_and_first_crossing(spark, scale):
+    d, t = scale
+    authors = {k: v for k, v in _kafka_authors_with_keys(t["kafka"]).items() if _above(v[3])}
+    groups = {}
+    for (topic, part, off), (ts, uid, name, count) in authors.items():
+        key = (brute.window_start(ts, 5), uid)
+        n, best = groups.get(key, (0, None))
+        cand = (ts, part, off, name, count)
+        groups[key] = (n + 1, cand if best is None or cand[:3] > best[:3] else best)
+    expected = [(w, u, n, b[3], b[4]) for (w, u), (n, b) in groups.items()]
+    assert bag(batch.popular_author_windows(spark, d).collect()) == bag(expected)
+
+    first = {}
+    for ts, uid, name, count in authors.values():
+        cand = (ts, brute.as_double(count), name, count)
+        if uid not in first or cand < first[uid]:
+            first[uid] = cand
+    assert bag(batch.first_popular_crossing(spark, d).collect()) == bag(
+        [(u, c[0], c[2], c[3]) for u, c in first.items()]
+    )
+
+
+def test_cross_topic_follower_gap(spark, scale):
+    d, t = scale
+    kafka_max = {}
+    for _ts, uid, _name, count in brute.nested_authors(t["kafka"]):
+        v = brute.as_double(count)
+        if not math.isnan(v) and not math.isinf(v) and v == math.floor(v):
+            kafka_max[uid] = max(kafka_max.get(uid, -(2**63)), int(v))
+    profile_max = {}
+    for p in brute.keyed_profiles(t["profiles"]):
+        if p[6] is not None:
+            profile_max[p[2]] = max(profile_max.get(p[2], -(2**63)), p[6])
+    expected = [(u, k, profile_max[u], k - profile_max[u]) for u, k in kafka_max.items() if u in profile_max]
+    assert bag(batch.cross_topic_follower_gap(spark, d).collect()) == bag(expected)
+
+
+def test_user_and_source_word_counts(spark, scale):
+    d, t = scale
+    posts = brute.keyed_posts(t["posts"])
+    per_user = Counter()
+    per_source = Counter()
+    for _m, ts, uid, _id, src, text in posts:
+        for w in brute.words(text):
+            per_user[(uid, w)] += 1
+            if brute.contains_ignore_case(src, "android"):
+                per_source[(brute.window_start(ts, 60), w)] += 1
+    assert bag(batch.user_word_counts(spark, d).collect()) == bag([(u, w, n) for (u, w), n in per_user.items()])
+    assert bag(batch.source_word_counts(spark, d).collect()) == bag([(s, w, n) for (s, w), n in per_source.items()])
+
+
+def test_first_profiles_and_sorted_texts(spark, scale):
+    d, t = scale
+    first = {}
+    for _m, ts, uid, _name, screen, _f, _g in brute.keyed_profiles(t["profiles"]):
+        key = (brute.window_start(ts, 60), uid)
+        cand = (ts, screen is None, screen or "", screen)
+        if key not in first or cand[:3] < first[key][:3]:
+            first[key] = cand
+    assert bag(batch.first_profiles(spark, d).collect()) == bag([(w, u, c[0], c[3]) for (w, u), c in first.items()])
+
+    texts = {}
+    for _m, ts, uid, _id, src, text in brute.keyed_posts(t["posts"]):
+        if text is not None and brute.contains_ignore_case(src, "android"):
+            texts.setdefault((brute.window_start(ts, 60), uid), []).append(text)
+    expected = [(w, u, tuple(sorted(x, key=brute.utf16_key)), len(x)) for (w, u), x in texts.items()]
+    assert bag(batch.source_texts_sorted(spark, d).collect()) == bag(expected)
+
+
+def test_profile_reports(spark, scale):
+    d, t = scale
+    profiles = brute.keyed_profiles(t["profiles"])
+    ends = {}
+    for m, ts, uid, _n, _s, _f, followers in profiles:
+        if followers is None:
+            continue
+        lo, hi = ends.get(uid, ((ts, m, followers), (ts, m, followers)))
+        ends[uid] = (min(lo, (ts, m, followers)), max(hi, (ts, m, followers)))
+    expected = [(u, lo[0], lo[2], hi[0], hi[2], hi[2] - lo[2]) for u, (lo, hi) in ends.items()]
+    assert bag(batch.follower_change(spark, d).collect()) == bag(expected)
+
+    seen = {}
+    for _m, ts, uid, _n, screen, _f, _g in profiles:
+        if screen is not None:
+            cur = seen.setdefault(uid, {})
+            cur[screen] = min(cur.get(screen, ts), ts)
+    renamed = []
+    for uid, names in seen.items():
+        if len(names) >= 2:
+            order = sorted((first_ts, n) for n, first_ts in names.items())
+            renamed.append((uid, tuple(n for _ts, n in order), order[1][0]))
+    assert bag(batch.renamed_profiles(spark, d).collect()) == bag(renamed)
+
+    best = {}
+    for _m, ts, uid, _n, _s, _f, followers in profiles:
+        if followers is not None:
+            key = (brute.window_start(ts, 60), uid)
+            best[key] = max(best.get(key, followers), followers)
+    popular = [
+        (m, brute.window_start(ts, 60), uid, text, best[(brute.window_start(ts, 60), uid)])
+        for m, ts, uid, _id, _src, text in brute.keyed_posts(t["posts"])
+        if best.get((brute.window_start(ts, 60), uid), -1) >= 200
+    ]
+    assert bag(batch.posts_by_popular_profiles(spark, d).collect()) == bag(popular)
+
+
+def test_source_statistics(spark, scale):
+    d, t = scale
+    posts = brute.keyed_posts(t["posts"])
+    per_source = {}
+    per_window = {}
+    for _m, ts, uid, _id, src, _text in posts:
+        w = brute.window_start(ts, 60)
+        n, users = per_source.get((w, src), (0, set()))
+        per_source[(w, src)] = (n + 1, users | {uid})
+        a, b = per_window.get(w, (0, 0))
+        per_window[w] = (a + 1, b + int(brute.contains_ignore_case(src, "android")))
+    assert bag(batch.source_post_counts(spark, d).collect()) == bag(
+        [(w, s, n, len(u)) for (w, s), (n, u) in per_source.items()]
+    )
+    assert bag(batch.source_share_per_window(spark, d).collect()) == bag(
+        [(w, a, b, b / a) for w, (a, b) in per_window.items()]
+    )
+
+
+def test_heavy_words_meet_their_guarantee(spark, scale):
+    d, t = scale
+    counts = brute.windowed_word_counts(t["posts"], 3600)
+    totals = Counter()
+    for w, _word, n in counts:
+        totals[w] += n
+    got = {(r.window_start, r.word): r.n for r in batch.approx_heavy_words(spark, d).collect()}
+    exact = {(w, word): n for w, word, n in counts}
+    for (w, word), n in exact.items():
+        if n >= 0.005 * totals[w]:
+            assert got.get((w, word)) is not None
+    for key, n in got.items():
+        assert exact[key] >= (0.005 - 0.001) * totals[key[0]]
+        assert exact[key] - 0.001 * totals[key[0]] <= n <= exact[key]
