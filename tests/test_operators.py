@@ -226,3 +226,22 @@ def test_redelivery_storm_of_one_message_counts_once(spark):
     assert sorted(r.message_id for r in posts) == ["cold", "hot"]
     counts = word_ops.count_words(word_ops.word_occurrences(records.post_texts(m)), 60).collect()
     assert sorted((r.word, r.n) for r in counts) == [("cold", 1), ("hot", 2)]
+
+
+def test_live_kafka_stream_keeps_no_state(spark, tmp_path):
+    from postwire.streaming import jobs
+
+    # A made-up record stream shaped like the Kafka source.
+    rows = [("t", 0, i, None, '{"user":{"id":"1","screen_name":"a","followers_count":300}}', T0, 0) for i in range(3)]
+    folder = tmp_path / "records"
+    spark.createDataFrame(
+        rows, "topic STRING, kafka_partition INT, record_offset BIGINT, key STRING, value STRING, ts TIMESTAMP, timestamp_type INT"
+    ).write.parquet(str(folder))
+    stream = spark.readStream.schema(
+        "topic STRING, kafka_partition INT, record_offset BIGINT, key STRING, value STRING, ts TIMESTAMP, timestamp_type INT"
+    ).parquet(str(folder))
+    keyed, _ = jobs.popular_authors_stream(stream, 200, landed_copies=False)
+    q = keyed.writeStream.format("memory").queryName("live_kafka").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("live_kafka").count() == 3
+    assert not q.lastProgress["stateOperators"]
