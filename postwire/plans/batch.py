@@ -158,7 +158,7 @@ def word_count_backfill(
     first = records.first_post_texts(_messages(spark, tables_dir, POSTS)).persist(StorageLevel.MEMORY_AND_DISK)
     counts = words.count_words(words.word_occurrences(first.where("good")), seconds)
     write_windowed_text(words.word_count_lines(counts), f"{out}/lines", shards)
-    records.rejected_messages(first).write.mode("append").parquet(f"{out}/quarantine")
+    records.rejected_messages(first).write.mode("errorifexists").parquet(f"{out}/quarantine")
     first.unpersist()
     return counts
 
@@ -222,7 +222,8 @@ def source_digest_backfill(
 
     Writes ``<output>/digests`` (``window_start, user_id, ts, value``, with ts
     the window's end) and ``<output>/quarantine/{profiles,posts}``, and returns
-    the digests read back from the message table.
+    the digests read back from the message table.  Outputs must not exist
+    yet, so a re-run after a failure never appends a second copy.
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "source_digest_backfill")
@@ -239,9 +240,9 @@ def source_digest_backfill(
         (F.col("window_start") + F.make_dt_interval(secs=F.lit(float(seconds)))).alias("ts"),
         "value",
     )
-    published.write.mode("append").parquet(f"{out}/digests")
-    records.rejected_messages(profile_rows).write.mode("append").parquet(f"{out}/quarantine/profiles")
-    records.rejected_messages(post_rows).write.mode("append").parquet(f"{out}/quarantine/posts")
+    published.write.mode("errorifexists").parquet(f"{out}/digests")
+    records.rejected_messages(profile_rows).write.mode("errorifexists").parquet(f"{out}/quarantine/profiles")
+    records.rejected_messages(post_rows).write.mode("errorifexists").parquet(f"{out}/quarantine/posts")
     profile_rows.unpersist()
     post_rows.unpersist()
     table = read_message_table(spark, f"{out}/digests", schema="window_start TIMESTAMP, user_id STRING, ts TIMESTAMP, value STRING")
