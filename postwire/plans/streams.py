@@ -81,7 +81,7 @@ def source_digest_topic(
     """Stream profiles and posts into per-user digests published once per closed window.
 
     Writes ``<output>/digests`` (``window_start, user_id, ts, value``; ts is
-    the window end) and ``<output>/quarantine/{profiles,posts}``; returns
+    the window end) and ``<output>/quarantine/topic={profiles,posts}``; returns
     ``window_start, user_id, value`` read back from the digest table.
     """
     check_seconds(seconds)
@@ -94,11 +94,17 @@ def source_digest_topic(
         (F.col("window_start") + F.make_dt_interval(secs=F.lit(float(seconds)))).alias("ts"),
         "value",
     )
+    rejected = (
+        jobs.rejected_stream(profs, records.parse_profiles)
+        .withColumn("topic", F.lit("profiles"))
+        .unionByName(jobs.rejected_stream(posts, records.parse_posts).withColumn("topic", F.lit("posts")))
+    )
     _run(
         [
             _parquet_sink(digests, f"{out}/digests", f"{out}/_checkpoints/digests"),
-            _parquet_sink(jobs.rejected_stream(profs, records.parse_profiles), f"{out}/quarantine/profiles", f"{out}/_checkpoints/q_profiles"),
-            _parquet_sink(jobs.rejected_stream(posts, records.parse_posts), f"{out}/quarantine/posts", f"{out}/_checkpoints/q_posts"),
+            write_message_table(
+                rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", partition_by=["topic"]
+            ),
         ]
     )
     table = read_message_table(spark, f"{out}/digests", schema="window_start TIMESTAMP, user_id STRING, ts TIMESTAMP, value STRING")
