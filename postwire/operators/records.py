@@ -19,6 +19,10 @@ Record shapes:
 - post text: top-level ``text`` of a post message, ``''`` when absent or null
 - keyed profile: ``user.id``, name, screen name and two 32-bit counts
 - keyed post: ``user.id``, ``id``, ``source`` and ``text``
+
+Every parser takes ``on_error``: ``"drop"`` (the default) leaves bad
+payloads out of the typed rows and to the quarantines, ``"fail"`` stops the
+job at the first one.
 """
 
 from __future__ import annotations
@@ -84,16 +88,31 @@ def _narrow(parsed: DataFrame, payload: str) -> DataFrame:
     return parsed.withColumn(payload, F.when(~F.col("good"), F.col(payload)))
 
 
-def _first_parsed(messages: DataFrame, parse) -> DataFrame:
+def check_errors(parsed: DataFrame, on_error: str, what: str) -> DataFrame:
+    """Apply the bad-payload policy: ``"drop"`` keeps the ``good`` flag for the
+    quarantine, ``"fail"`` stops the job at the first bad payload.
+
+    The failing check is a filter, so column pruning cannot remove it.
+    """
+    if on_error == "drop":
+        return parsed
+    if on_error != "fail":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parsed.where(F.when(F.col("good"), F.lit(True)).otherwise(F.raise_error(F.lit(f"bad {what} payload"))))
+
+
+def _first_parsed(messages: DataFrame, parse, on_error: str = "drop") -> DataFrame:
     """Parse pub/sub deliveries and keep each message id's first-arriving copy."""
     rows = messages.select("message_id", "ts", "received_at", "data", F.xxhash64("data").alias("_tie"))
-    return first_copies(_narrow(parse(rows), "data"), MESSAGE_KEY, "received_at")
+    parsed = check_errors(parse(rows), on_error, "message")
+    return first_copies(_narrow(parsed, "data"), MESSAGE_KEY, "received_at")
 
 
-def _first_parsed_records(records: DataFrame) -> DataFrame:
+def _first_parsed_records(records: DataFrame, on_error: str = "drop") -> DataFrame:
     """Parse Kafka records and keep one copy per (topic, partition, offset)."""
     rows = records.select(*KAFKA_KEY, "ts", "value", F.xxhash64("value").alias("_tie"))
-    return first_copies(_narrow(parse_nested_authors(rows), "value"), KAFKA_KEY, "ts")
+    parsed = check_errors(parse_nested_authors(rows), on_error, "Kafka record")
+    return first_copies(_narrow(parsed, "value"), KAFKA_KEY, "ts")
 
 
 def rejected_messages(first: DataFrame) -> DataFrame:
@@ -120,14 +139,15 @@ def parse_nested_authors(records: DataFrame, value: str = "value") -> DataFrame:
     ).drop(_PARSED)
 
 
-def nested_authors(records: DataFrame, keep_record_key: bool = False) -> DataFrame:
+def nested_authors(records: DataFrame, keep_record_key: bool = False, on_error: str = "drop") -> DataFrame:
     """Author of each distinct good Kafka record: ``ts, user_id, screen_name, followers_count``.
 
     Rows are not de-duplicated by author: an author appears once per record.
     With ``keep_record_key`` the topic, partition and offset stay as columns.
     """
     keys = KAFKA_KEY if keep_record_key else []
-    return _first_parsed_records(records).where("good").select(*keys, "ts", "user_id", "screen_name", "followers_count")
+    first = _first_parsed_records(records, on_error)
+    return first.where("good").select(*keys, "ts", "user_id", "screen_name", "followers_count")
 
 
 def bad_kafka_records(records: DataFrame) -> DataFrame:
@@ -158,9 +178,9 @@ def parse_flat_authors(messages: DataFrame, data: str = "data") -> DataFrame:
     ).drop(_PARSED)
 
 
-def flat_authors(messages: DataFrame) -> DataFrame:
+def flat_authors(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """``ts, user_id, screen_name, followers_count`` of each distinct good profile message."""
-    first = _first_parsed(messages, parse_flat_authors)
+    first = _first_parsed(messages, parse_flat_authors, on_error)
     return first.where("good").select("ts", "user_id", "screen_name", "followers_count")
 
 
@@ -175,14 +195,14 @@ def parse_post_texts(messages: DataFrame, data: str = "data") -> DataFrame:
     ).drop(_PARSED)
 
 
-def first_post_texts(messages: DataFrame) -> DataFrame:
+def first_post_texts(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Post messages parsed for their text, one first-arriving copy per message id."""
-    return _first_parsed(messages, parse_post_texts)
+    return _first_parsed(messages, parse_post_texts, on_error)
 
 
-def post_texts(messages: DataFrame) -> DataFrame:
+def post_texts(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """``message_id, ts, text`` of each distinct post message that is a JSON object."""
-    return first_post_texts(messages).where("good").select("message_id", "ts", "text")
+    return first_post_texts(messages, on_error).where("good").select("message_id", "ts", "text")
 
 
 # ------------------------------------------------------------ keyed profiles
@@ -218,14 +238,14 @@ def parse_profiles(messages: DataFrame, data: str = "data") -> DataFrame:
 PROFILE_COLUMNS = ["message_id", "ts", "user_id", "name", "screen_name", "friends_count", "followers_count"]
 
 
-def first_profiles_parsed(messages: DataFrame) -> DataFrame:
+def first_profiles_parsed(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Profile messages parsed, one first-arriving copy per message id (good and bad)."""
-    return _first_parsed(messages, parse_profiles)
+    return _first_parsed(messages, parse_profiles, on_error)
 
 
-def keyed_profiles(messages: DataFrame) -> DataFrame:
+def keyed_profiles(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed profile rows of the distinct good profile messages."""
-    return first_profiles_parsed(messages).where("good").select(*PROFILE_COLUMNS)
+    return first_profiles_parsed(messages, on_error).where("good").select(*PROFILE_COLUMNS)
 
 
 # --------------------------------------------------------------- keyed posts
@@ -250,14 +270,14 @@ def parse_posts(messages: DataFrame, data: str = "data") -> DataFrame:
 POST_COLUMNS = ["message_id", "ts", "user_id", "id", "source", "text"]
 
 
-def first_posts_parsed(messages: DataFrame) -> DataFrame:
+def first_posts_parsed(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Post messages parsed, one first-arriving copy per message id (good and bad)."""
-    return _first_parsed(messages, parse_posts)
+    return _first_parsed(messages, parse_posts, on_error)
 
 
-def keyed_posts(messages: DataFrame) -> DataFrame:
+def keyed_posts(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed post rows of the distinct good post messages."""
-    return first_posts_parsed(messages).where("good").select(*POST_COLUMNS)
+    return first_posts_parsed(messages, on_error).where("good").select(*POST_COLUMNS)
 
 
 # ---------------------------------------------------------------- quarantine

@@ -245,3 +245,18 @@ def test_live_kafka_stream_keeps_no_state(spark, tmp_path):
     q.awaitTermination()
     assert spark.table("live_kafka").count() == 3
     assert not q.lastProgress["stateOperators"]
+
+
+def test_fail_policy_stops_at_a_bad_payload(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = ['{"user.id":"1","text":"ok"}']
+    assert records.keyed_posts(msgs(spark, good), on_error="fail").count() == 1
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        records.keyed_posts(msgs(spark, good + ["not json"]), on_error="fail").count()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        # Even a job that needs no parsed column checks every payload.
+        records.keyed_profiles(msgs(spark, ['{"user.id":"1","user.followers_count":"abc"}']), on_error="fail").select("message_id").count()
+    with pytest.raises(ValueError):
+        records.keyed_posts(msgs(spark, good), on_error="ignore")
