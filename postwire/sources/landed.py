@@ -49,10 +49,13 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     task.  Column pruning still applies below the spread.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _is_local_file(path: str) -> bool:
@@ -66,8 +69,10 @@ def stream_landed(
     """File stream over one landed table.
 
     A table may be a folder of parquet files (new files are picked up as they
-    land) or a single ``<name>.parquet`` file, which is streamed from its
-    folder with a file-name filter.  Files are taken oldest first.
+    land) or, on the local file system, a single ``<name>.parquet`` file,
+    which is streamed from its folder with a file-name filter.  Files are
+    taken oldest first, so a landing that writes files in arrival order is
+    replayed in arrival order.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
