@@ -14,6 +14,8 @@ For an always-on deployment, build the same streams with
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,23 @@ from postwire.sources.text_files import read_windowed_text, stream_windowed_text
 from postwire.streaming import jobs
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state partitions (default: the cluster's cores).
+
+    A stream fixes its number of state partitions from the session's shuffle
+    partitions when it first starts and keeps it in its checkpoint; the
+    session setting is restored once the queries have started.
+    """
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(wanted)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _run(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -48,6 +67,7 @@ def word_count_text_files(
     slack_seconds: int = 60,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream post messages into ``word:count`` text shards per closed window.
 
@@ -60,12 +80,12 @@ def word_count_text_files(
     posts = _messages(spark, tables_dir, POSTS, max_files_per_trigger)
     lines = jobs.word_count_stream(posts, seconds, slack_seconds)
     rejected = jobs.rejected_stream(posts, records.parse_post_texts)
-    _run(
-        [
+    with _state_partitions(spark, state_partitions):
+        queries = [
             stream_windowed_text(lines, f"{out}/lines", shards, f"{out}/_checkpoints/lines"),
             _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
         ]
-    )
+    _run(queries)
     return read_windowed_text(spark, f"{out}/lines")
 
 
@@ -77,6 +97,7 @@ def source_digest_topic(
     slack_seconds: int = 60,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream profiles and posts into per-user digests published once per closed window.
 
@@ -99,14 +120,14 @@ def source_digest_topic(
         .withColumn("topic", F.lit("profiles"))
         .unionByName(jobs.rejected_stream(posts, records.parse_posts).withColumn("topic", F.lit("posts")))
     )
-    _run(
-        [
+    with _state_partitions(spark, state_partitions):
+        queries = [
             _parquet_sink(digests, f"{out}/digests", f"{out}/_checkpoints/digests"),
             write_message_table(
                 rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", partition_by=["topic"]
             ),
         ]
-    )
+    _run(queries)
     table = read_message_table(spark, f"{out}/digests", schema="window_start TIMESTAMP, user_id STRING, ts TIMESTAMP, value STRING")
     return table.select("window_start", "user_id", "value")
 
@@ -118,6 +139,7 @@ def user_window_cogroup_stream(
     slack_seconds: int = 60,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream both topics; per closed window and user, profiles and posts that arrived in time."""
     check_seconds(seconds)
@@ -125,7 +147,9 @@ def user_window_cogroup_stream(
     profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
     posts = _messages(spark, tables_dir, POSTS, max_files_per_trigger)
     counts = jobs.cogroup_stream(profs, posts, seconds, slack_seconds)
-    _run([_parquet_sink(counts, f"{out}/counts", f"{out}/_checkpoints/counts")])
+    with _state_partitions(spark, state_partitions):
+        queries = [_parquet_sink(counts, f"{out}/counts", f"{out}/_checkpoints/counts")]
+    _run(queries)
     return read_message_table(
         spark, f"{out}/counts", schema="window_start TIMESTAMP, user_id STRING, profiles BIGINT, posts BIGINT"
     )
@@ -139,13 +163,16 @@ def popular_profile_windows_stream(
     slack_seconds: int = 60,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream profiles; per closed window, each account with at least ``threshold`` followers."""
     check_seconds(seconds)
     out = output or run_folder(spark, "popular_profile_windows_stream")
     profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
     rows = jobs.popular_profile_windows_stream(profs, threshold, seconds, slack_seconds)
-    _run([_parquet_sink(rows, f"{out}/windows", f"{out}/_checkpoints/windows")])
+    with _state_partitions(spark, state_partitions):
+        queries = [_parquet_sink(rows, f"{out}/windows", f"{out}/_checkpoints/windows")]
+    _run(queries)
     return read_message_table(
         spark,
         f"{out}/windows",
@@ -159,6 +186,7 @@ def popular_profiles_topic(
     threshold: int = 200,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream flat profiles with at least ``threshold`` followers into a message table.
 
@@ -168,12 +196,12 @@ def popular_profiles_topic(
     out = output or run_folder(spark, "popular_profiles_topic")
     profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
     messages, rejected = jobs.popular_profiles_stream(profs, threshold)
-    _run(
-        [
+    with _state_partitions(spark, state_partitions):
+        queries = [
             _parquet_sink(messages, f"{out}/messages", f"{out}/_checkpoints/messages"),
             _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
         ]
-    )
+    _run(queries)
     return read_message_table(spark, f"{out}/messages")
 
 
@@ -185,6 +213,7 @@ def popular_authors_kafka(
     max_files_per_trigger: int | None = None,
     kafka_servers: str | None = None,
     kafka_topic: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream full posts and publish authors with more than ``threshold`` followers as keyed records.
 
@@ -197,14 +226,15 @@ def popular_authors_kafka(
     out = output or run_folder(spark, "popular_authors_kafka")
     landed = stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files_per_trigger)
     keyed, rejected = jobs.popular_authors_stream(landed, threshold)
-    queries = [
-        _parquet_sink(keyed, f"{out}/records", f"{out}/_checkpoints/records"),
-        _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
-    ]
-    if kafka_servers and kafka_topic:
-        from postwire.sources.kafka import write_kafka
-
-        queries.append(write_kafka(keyed, kafka_servers, kafka_topic, f"{out}/_checkpoints/kafka"))
+    with _state_partitions(spark, state_partitions):
+        queries = [
+            _parquet_sink(keyed, f"{out}/records", f"{out}/_checkpoints/records"),
+            _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
+        ]
+        if kafka_servers and kafka_topic:
+            from postwire.sources.kafka import write_kafka
+
+            queries.append(write_kafka(keyed, kafka_servers, kafka_topic, f"{out}/_checkpoints/kafka"))
     _run(queries)
     return read_message_table(spark, f"{out}/records", schema="ts TIMESTAMP, key STRING, value STRING")
 
@@ -214,11 +244,14 @@ def message_table_roundtrip(
     tables_dir: str,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Publish each distinct profile message once into a message table and read it back."""
     out = output or run_folder(spark, "message_table_roundtrip")
     landed = stream_landed(spark, tables_dir, PROFILES, max_files_per_trigger)
-    _run([_parquet_sink(jobs.message_copies(landed), f"{out}/messages", f"{out}/_checkpoints/messages")])
+    with _state_partitions(spark, state_partitions):
+        queries = [_parquet_sink(jobs.message_copies(landed), f"{out}/messages", f"{out}/_checkpoints/messages")]
+    _run(queries)
     return read_message_table(spark, f"{out}/messages")
 
 
@@ -227,16 +260,18 @@ def latest_profiles_upsert(
     tables_dir: str,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Merge the profile stream into a current-profile table (one row per account)."""
     out = output or run_folder(spark, "latest_profiles_upsert")
     table = jobs.ProfileTable(f"{out}/table")
     profs = jobs.good_profiles_stream(_messages(spark, tables_dir, PROFILES, max_files_per_trigger))
-    query = (
-        profs.writeStream.foreachBatch(table.merge)
-        .option("checkpointLocation", f"{out}/_checkpoints/merge")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(spark, state_partitions):
+        query = (
+            profs.writeStream.foreachBatch(table.merge)
+            .option("checkpointLocation", f"{out}/_checkpoints/merge")
+            .trigger(availableNow=True)
+            .start()
+        )
     _run([query])
     return table.read(spark)
