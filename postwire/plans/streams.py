@@ -29,21 +29,36 @@ from postwire.sources.text_files import read_windowed_text, stream_windowed_text
 from postwire.streaming import jobs
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession, partitions: int | None):
     """Start queries with ``partitions`` state partitions (default: the cluster's cores).
 
     A stream fixes its number of state partitions from the session's shuffle
-    partitions when it first starts and keeps it in its checkpoint; the
-    session setting is restored once the queries have started.
+    partitions when it first starts and keeps it in its checkpoint.  Unless
+    the session names a state store, queries start with RocksDB, which keeps
+    message-id and window state off the JVM heap.  The session settings are
+    restored once the queries have started.
     """
     wanted = partitions or spark.sparkContext.defaultParallelism
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(int(wanted)))
+    settings = {"spark.sql.shuffle.partitions": str(int(wanted))}
+    if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        settings[_STATE_PROVIDER] = _ROCKSDB_PROVIDER
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _run(queries: list[StreamingQuery]) -> None:
