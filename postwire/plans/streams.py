@@ -32,6 +32,7 @@ from postwire.streaming import jobs
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @contextmanager
@@ -48,6 +49,8 @@ def _state_partitions(spark: SparkSession, partitions: int | None):
     settings = {"spark.sql.shuffle.partitions": str(int(wanted))}
     if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
         settings[_STATE_PROVIDER] = _ROCKSDB_PROVIDER
+        # Commit each batch as a change log instead of uploading state snapshots.
+        settings[_CHANGELOG] = "true"
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
