@@ -46,13 +46,22 @@ def is_json_object(parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull(), F.lit(False))
 
 
+# Special values, spelled as Java's Double.parseDouble accepts them.
+JAVA_SPECIAL_NUMBER = "^[+-]?(NaN|Infinity)$"
+# Special values Spark's cast also accepts, in any case and abbreviated.
+ANY_SPECIAL_NUMBER = "(?i)^[+-]?(nan|inf|infinity)$"
+
+
 def decimal_value(text: Column) -> Column:
     """The text read as a double, surrounding white space allowed; null if not numeric.
 
-    ``NaN`` and ``Infinity`` read as numbers, as Java's ``Double.parseDouble``
-    reads them; callers that compare counts exclude NaN themselves.
+    ``NaN`` and ``Infinity`` (optionally signed) read as numbers, as Java's
+    ``Double.parseDouble`` reads them; other spellings such as ``inf`` or
+    ``nan`` do not.  Callers that compare counts exclude NaN themselves.
     """
-    return text.try_cast(T.DoubleType())
+    trimmed = F.trim(text)
+    java_spelling = ~trimmed.rlike(ANY_SPECIAL_NUMBER) | trimmed.rlike(JAVA_SPECIAL_NUMBER)
+    return F.when(java_spelling, text.try_cast(T.DoubleType()))
 
 
 def is_decimal(text: Column) -> Column:

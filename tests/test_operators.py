@@ -260,3 +260,14 @@ def test_fail_policy_stops_at_a_bad_payload(spark):
         records.keyed_profiles(msgs(spark, ['{"user.id":"1","user.followers_count":"abc"}']), on_error="fail").select("message_id").count()
     with pytest.raises(ValueError):
         records.keyed_posts(msgs(spark, good), on_error="ignore")
+
+
+def test_number_spellings_follow_java(spark):
+    from postwire.functions.json_fields import decimal_value, whole_int32_value
+
+    texts = ["NaN", "-Infinity", "+Infinity", " 12 ", "inf", "-inf", "nan", "INFINITY", "1e3", "201.0", "abc", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = {r.t: r.d for r in df.select("t", decimal_value(F.col("t")).alias("d")).collect()}
+    assert [t for t in texts if got[t] is None] == ["inf", "-inf", "nan", "INFINITY", "abc", ""]
+    ints = {r.t: r.i for r in df.select("t", whole_int32_value(F.col("t")).alias("i")).collect()}
+    assert ints["1e3"] == 1000 and ints["201.0"] == 201 and ints[" 12 "] == 12 and ints["NaN"] is None
