@@ -271,3 +271,19 @@ def test_number_spellings_follow_java(spark):
     assert [t for t in texts if got[t] is None] == ["inf", "-inf", "nan", "INFINITY", "abc", ""]
     ints = {r.t: r.i for r in df.select("t", whole_int32_value(F.col("t")).alias("i")).collect()}
     assert ints["1e3"] == 1000 and ints["201.0"] == 201 and ints[" 12 "] == 12 and ints["NaN"] is None
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from postwire.__main__ import find_job, job_parameters, main
+
+    job = find_job("windowed_word_counts")
+    assert job_parameters(job, ["seconds=120"]) == {"seconds": 120}
+    with pytest.raises(SystemExit):
+        job_parameters(job, ["windows=3"])
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    out = str(tmp_path / "counts")
+    assert main(["windowed_word_counts", f"{data_root}/sf0.001", "--out", out, "seconds=3600"], spark) == 0
+    written = spark.read.parquet(out)
+    expected = job(spark, f"{data_root}/sf0.001", seconds=3600)
+    assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in expected.collect())
