@@ -138,6 +138,22 @@ def json_object(payload):
     return raw.value if isinstance(raw.value, dict) else None
 
 
+def _compact(raw):
+    """Compact JSON text of a parsed value, as a string-typed field renders a container."""
+    import json
+
+    v = raw.value
+    if isinstance(v, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(_compact(x) for x in v) + "]"
+    if isinstance(v, str):
+        return json.dumps(v, ensure_ascii=False)
+    if v is None:
+        return "null"
+    return raw.text
+
+
 def text(obj, key):
     """A field's text as a string-typed field gives it: content, digits, or None."""
     if obj is None or key not in obj:
@@ -145,7 +161,9 @@ def text(obj, key):
     raw = obj[key]
     if raw.value is None:
         return None
-    return raw.text if raw.text is not None else "<json>"
+    if isinstance(raw.value, (dict, list)):
+        return _compact(raw)
+    return raw.text
 
 
 def as_double(t):

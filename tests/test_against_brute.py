@@ -354,3 +354,61 @@ def test_heavy_words_meet_their_guarantee(spark, scale):
     for key, n in got.items():
         assert exact[key] >= (0.005 - 0.001) * totals[key[0]]
         assert exact[key] - 0.001 * totals[key[0]] <= n <= exact[key]
+
+
+def _random_payloads(seed, n):
+    """Made-up post and profile payloads in many JSON spellings, some broken."""
+    import json
+    import random
+
+    rng = random.Random(seed)
+    texts = ["plain", "día más", "😀 emoji", 'say "hi"', "tab\tnew\nline", "back\\slash", "", "Ａ full-width", "ΣΟΣ"]
+    numbers = ["200", "201.0", "2e2", "-5", "3000000000", "0", "12345678901234567890"]
+    strings = ["201", " 12 ", "abc", "", "NaN", "1,024", "201e0", "inf", "Infinity"]
+
+    def value():
+        kind = rng.random()
+        if kind < 0.45:
+            return json.dumps(rng.choice(texts), ensure_ascii=rng.random() < 0.3)
+        if kind < 0.65:
+            return json.dumps(rng.choice(strings))
+        if kind < 0.85:
+            return rng.choice(numbers)
+        return rng.choice(["null", "true", "[1,2]", '{"a":1}'])
+
+    keys = ["id", "source", "text", "user.id", "user.name", "user.screen_name", "user.friends_count", "user.followers_count", "extra"]
+    out = []
+    for _ in range(n):
+        chosen = rng.sample(keys, rng.randint(0, len(keys)))
+        body = ", ".join(f'"{k}": {value()}' for k in chosen)
+        payload = "{" + body + "}"
+        roll = rng.random()
+        if roll < 0.08:
+            payload = payload[: rng.randint(0, max(0, len(payload) - 1))]
+        elif roll < 0.12:
+            payload = payload + " trailing"
+        elif roll < 0.16:
+            payload = rng.choice(["[]", "null", "", "not json", '"str"', "5"])
+        elif roll < 0.22 and "'" not in payload and '\\"' not in payload:
+            payload = payload.replace('"', "'")
+        out.append(payload)
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_payloads_parse_like_the_plain_reader(spark, seed):
+    from datetime import datetime
+
+    from postwire.operators import records
+
+    payloads = _random_payloads(seed, 400)
+    t0 = datetime(2026, 3, 2)
+    rows = [{"message_id": f"m{i:04d}", "publish_time": t0, "received_at": t0, "data": p} for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(
+        [(r["message_id"], r["publish_time"], r["received_at"], r["data"]) for r in rows],
+        "message_id STRING, ts TIMESTAMP, received_at TIMESTAMP, data STRING",
+    )
+    assert bag(records.keyed_posts(df).collect()) == bag(brute.keyed_posts(rows))
+    assert bag(records.keyed_profiles(df).collect()) == bag(brute.keyed_profiles(rows))
+    assert bag(records.post_texts(df).collect()) == bag(brute.post_texts(rows))
+    assert bag(records.flat_authors(df).collect()) == bag(brute.flat_authors(rows))
