@@ -5,7 +5,9 @@ are all strings: a string field keeps its content, a number keeps its digits
 (19-digit ids survive intact), and an object or array becomes its JSON text.
 A hidden corrupt-record field tells a payload that is not a JSON object
 (truncated, empty, ``null``, an array, plain text) from one that is.
-Single-quoted JSON and text after the closing brace are accepted.
+Single-quoted JSON and text after the closing brace are accepted.  Bare
+``NaN`` and ``Infinity`` tokens (not standard JSON) are accepted too, but read
+as text they keep quotes, so a count written that way is not a number.
 
 Dotted names such as ``user.id`` are literal top-level keys, not paths, so
 they are read with ``getField`` right after parsing and renamed.

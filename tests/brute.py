@@ -2,8 +2,8 @@
 
 The JSON reader here is deliberately independent of Spark's: a small
 recursive-descent parser that accepts what the message parsers accept
-(double- or single-quoted strings, text after the closing brace) and rejects
-the rest (unquoted keys or values, truncated text).
+(double- or single-quoted strings, text after the closing brace, bare NaN and
+Infinity) and rejects the rest (unquoted keys or values, truncated text).
 """
 
 from __future__ import annotations
@@ -115,6 +115,12 @@ def _value(s, i):
     for word, val in (("true", True), ("false", False), ("null", None)):
         if s.startswith(word, i):
             return Raw(val, word if val is not None else None), i + len(word)
+    # Bare NaN and Infinity tokens are accepted, but read as text they keep
+    # their quotes (so a count written that way is not a decimal number).
+    for word, val, shown in (("NaN", math.nan, '"NaN"'), ("-Infinity", -math.inf, '"-Infinity"'),
+                             ("+Infinity", math.inf, '"Infinity"'), ("Infinity", math.inf, '"Infinity"')):
+        if s.startswith(word, i):
+            return Raw(val, shown), i + len(word)
     m = _NUMBER.match(s, i)
     if m and m.group(0):
         t = m.group(0)

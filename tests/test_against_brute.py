@@ -412,3 +412,57 @@ def test_random_payloads_parse_like_the_plain_reader(spark, seed):
     assert bag(records.keyed_profiles(df).collect()) == bag(brute.keyed_profiles(rows))
     assert bag(records.post_texts(df).collect()) == bag(brute.post_texts(rows))
     assert bag(records.flat_authors(df).collect()) == bag(brute.flat_authors(rows))
+
+
+def _random_kafka_values(seed, n):
+    """Made-up nested posts, notices and broken values."""
+    import json
+    import random
+
+    rng = random.Random(seed)
+    ids = ["1000000000000000001", "42", "007"]
+    counts = ["75", "201", "200.5", "2e2", "NaN", "-Infinity", "inf", "abc", "null"]
+
+    def user():
+        fields = {}
+        if rng.random() < 0.9:
+            uid = rng.choice(ids)
+            fields["id"] = uid if rng.random() < 0.5 else json.dumps(uid)
+        if rng.random() < 0.9:
+            fields["screen_name"] = json.dumps(rng.choice(["outer", "ínner", "a b", ""]), ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.9:
+            c = rng.choice(counts)
+            fields["followers_count"] = c if c in ("75", "201", "null") or rng.random() < 0.3 else json.dumps(c)
+        return "{" + ",".join(f'"{k}":{v}' for k, v in fields.items()) + "}"
+
+    out = []
+    for _ in range(n):
+        roll = rng.random()
+        if roll < 0.1:
+            out.append(rng.choice([None, '{"delete":{"status":{"id":1}}}', '{"limit":{"track":3}}', "[]", "broken {"]))
+            continue
+        parts = [f'"text":{json.dumps("t")}', f'"user":{user()}']
+        if rng.random() < 0.3:
+            parts.append(f'"quoted_status":{{"user":{user()}}}')
+        rng.shuffle(parts)
+        out.append("{" + ",".join(parts) + "}")
+    return out
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_random_kafka_values_parse_like_the_plain_reader(spark, seed):
+    from datetime import datetime
+
+    from postwire.operators import records
+
+    t0 = datetime(2026, 3, 2)
+    rows = [
+        {"topic": "t", "kafka_partition": i % 3, "record_offset": i, "key": None, "value": v, "ts": t0, "timestamp_type": 0}
+        for i, v in enumerate(_random_kafka_values(seed, 400))
+    ]
+    df = spark.createDataFrame(
+        [tuple(r.values()) for r in rows],
+        "topic STRING, kafka_partition INT, record_offset BIGINT, key STRING, value STRING, ts TIMESTAMP, timestamp_type INT",
+    )
+    assert bag(records.nested_authors(df).collect()) == bag(brute.nested_authors(rows))
+    assert records.bad_kafka_records(df).count() == len(rows) - len(brute.nested_authors(rows))
