@@ -287,3 +287,15 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     written = spark.read.parquet(out)
     expected = job(spark, f"{data_root}/sf0.001", seconds=3600)
     assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_utf16_order_on_random_strings(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["a", "B", "z", "é", "Σ", "", "Ａ", "�", "\U0001F600", "\U00010000", " ", "0"]
+    lists = [["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 4))) for _ in range(rng.randint(0, 12))] for _ in range(200)]
+    df = spark.createDataFrame([(i, xs) for i, xs in enumerate(lists)], "i INT, t ARRAY<STRING>")
+    got = {r.i: r.s for r in df.select("i", utf16_sorted(F.col("t")).alias("s")).collect()}
+    for i, xs in enumerate(lists):
+        assert got[i] == sorted(xs, key=lambda s: s.encode("utf-16-be"))
