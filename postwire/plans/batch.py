@@ -4,8 +4,10 @@ Each function takes ``(spark, tables_dir, **parameters)`` and returns a
 DataFrame; ``tables_dir`` holds ``post_messages.parquet``,
 ``profile_messages.parquet`` and ``tweet_records.parquet``.  Jobs that
 publish results (text shards, message tables, quarantines) write them under
-a fresh folder of the session's checkpoint directory (or ``output``) and
-return what they wrote, read back.
+a fresh folder of the session's checkpoint directory (or ``output``), never
+into an existing one, and return what they wrote: the digests read back, the
+word counts as computed (re-listing thousands of window folders costs more
+than recounting).
 """
 
 from __future__ import annotations
