@@ -30,7 +30,6 @@ from postwire.streaming import jobs
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
@@ -47,7 +46,7 @@ def _state_partitions(spark: SparkSession, partitions: int | None):
     """
     wanted = partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": str(int(wanted))}
-    if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
         settings[_STATE_PROVIDER] = _ROCKSDB_PROVIDER
         # Commit each batch as a change log instead of uploading state snapshots.
         settings[_CHANGELOG] = "true"
