@@ -282,7 +282,7 @@ def latest_profiles_upsert(
     """Merge the profile stream into a current-profile table (one row per account)."""
     out = output or run_folder(spark, "latest_profiles_upsert")
     table = jobs.ProfileTable(f"{out}/table")
-    profs = jobs.good_profiles_stream(_messages(spark, tables_dir, PROFILES, max_files_per_trigger))
+    profs = jobs.parsed_profiles_stream(_messages(spark, tables_dir, PROFILES, max_files_per_trigger))
     with _state_partitions(spark, state_partitions):
         query = (
             profs.writeStream.foreachBatch(table.merge)
