@@ -52,3 +52,27 @@ def test_word_count_and_digest_shuffles(spark, tables):
 def test_first_copy_is_kept_per_task_before_the_shuffle(spark, tables):
     text = plan(batch.keyed_posts(spark, tables))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_stream_ticks_never_reach_a_shuffle(spark, tables, tmp_path, capsys):
+    from postwire.sources.landed import messages_view, stream_landed
+    from postwire.streaming import jobs
+
+    posts = messages_view(stream_landed(spark, tables, "post_messages"))
+    q = (
+        jobs.word_count_stream(posts, 60, 60)
+        .writeStream.format("noop")
+        .outputMode("append")
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    capsys.readouterr()
+    q.explain()
+    text = capsys.readouterr().out
+    lines = text.splitlines()
+    watermark = next(i for i, line in enumerate(lines) if "EventTimeWatermark" in line)
+    assert "CASE WHEN is_tick" in lines[watermark - 1]
+    assert all("is_tick" not in line for line in lines if "Exchange" in line)
+    assert all("is_tick" not in line for line in lines[: watermark - 1])
