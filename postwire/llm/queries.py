@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwire.llm.chunked_bpe import decoded, encoded
+from postwire.llm.line_dedup import drop_common_lines
+from postwire.llm.near_duplicates import near_duplicate_groups
+from postwire.llm.nearest_vectors import nearest_vectors
 from postwire.llm.packing import pack_documents
+from postwire.llm.quality_rules import judged
 from postwire.llm.token_counts import token_count
 from postwire.llm.token_files import read_token_files, write_token_files
 from postwire.llm.tokenizers_in_tasks import tokenizer_text
-from postwire.session import run_folder
+from postwire.llm.toxicity import FIT_ROWS, fit, toxicity
+from postwire.llm.url_templates import UrlRule, judged_urls
+from postwire.session import checkpoint_root, run_folder
 
 BYTE_LEVEL, LOWER_CASE = "byte_bpe_50k.json", "word_bpe_49k.json"
 #: The id that ends each document in files and packed sequences.
@@ -67,3 +73,57 @@ def encoding_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document, how many others keep for it, and a digest of the text that is left."""
+    kept = drop_common_lines(_table(spark, tables_dir, "documents"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of each document and the verdict of the rules."""
+    n = F.col("n_words")
+    failed = (n < 50) | (100 * F.col("n_repeat_words") > 50 * n)
+    return judged(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+#: Hosts and paths with a known verdict.
+URL_RULES = [
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block the URL of each page."""
+    judged_pages = judged_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged_pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; every fifth one, by a hash of its id, is held out from learning."""
+    checkpoint_root(spark)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = fit(docs.join(labels.filter(~held_out), "doc_id"), FIT_ROWS)
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 100 == 0), 10)
