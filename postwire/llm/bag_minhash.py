@@ -10,6 +10,8 @@ all slots are filled, however long the text is; later ones are never made.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -144,6 +146,19 @@ def signatures(texts: list[str]) -> np.ndarray:
     return signs
 
 
+def stretches(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in groups of about ``STRETCH`` characters, so that the arrays stay small."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= STRETCH:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def bands(texts: list[str]) -> list[np.ndarray | None]:
     """For each text one key for each band of its signature; None for a text without words."""
     signs = signatures(texts)

@@ -25,13 +25,13 @@ LEAST_SIMILARITY = 0.8
 @F.pandas_udf("array<bigint>")
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series(bag_minhash.bands(texts.tolist()), dtype=object)
+        yield pd.Series([x for part in bag_minhash.stretches(texts.tolist()) for x in bag_minhash.bands(part)], dtype=object)
 
 
 @F.pandas_udf("array<bigint>")
 def _occurrences(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series(bag_minhash.occurrences(texts.tolist()), dtype=object)
+        yield pd.Series([x for part in bag_minhash.stretches(texts.tolist()) for x in bag_minhash.occurrences(part)], dtype=object)
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
