@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Entries that a worker's memory of encoded words may hold (about 100 MB) before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Entries that a worker's memory of encoded words may hold (about 200 MB) before it starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
