@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postwire.functions.windows import check_seconds
 from postwire.operators import records
 from postwire.session import run_folder
+from postwire.sources.kafka import read_kafka, write_kafka
 from postwire.sources.landed import KAFKA_RECORDS, POSTS, PROFILES, messages_view, stream_landed
 from postwire.sources.message_table import read_message_table, write_message_table
 from postwire.sources.text_files import read_windowed_text, stream_windowed_text
@@ -230,27 +231,32 @@ def popular_authors_kafka(
     max_files_per_trigger: int | None = None,
     kafka_servers: str | None = None,
     kafka_topic: str | None = None,
+    input_servers: str | None = None,
+    input_topic: str | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream full posts and publish authors with more than ``threshold`` followers as keyed records.
 
-    Reads the landed Kafka records under ``tables_dir``.  With
+    Reads the live topic ``input_topic`` from its earliest offset if
+    ``input_servers`` are given, else the landed Kafka records under ``tables_dir``.  With
     ``kafka_servers`` and ``kafka_topic`` the records also go to that topic;
     they always go to the keyed message table ``<output>/records`` (``ts,
     key, value``), which is returned read back.  Bad records go to
     ``<output>/quarantine``.
     """
     out = output or run_folder(spark, "popular_authors_kafka")
-    landed = stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files_per_trigger)
-    keyed, rejected = jobs.popular_authors_stream(landed, threshold)
+    live = bool(input_servers and input_topic)
+    if live:
+        posts = read_kafka(spark, input_servers, input_topic)
+    else:
+        posts = stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files_per_trigger)
+    keyed, rejected = jobs.popular_authors_stream(posts, threshold, landed_copies=not live)
     with _state_partitions(spark, state_partitions):
         queries = [
             _parquet_sink(keyed, f"{out}/records", f"{out}/_checkpoints/records"),
             _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
         ]
         if kafka_servers and kafka_topic:
-            from postwire.sources.kafka import write_kafka
-
             queries.append(write_kafka(keyed, kafka_servers, kafka_topic, f"{out}/_checkpoints/kafka"))
     _run(queries)
     return read_message_table(spark, f"{out}/records", schema="ts TIMESTAMP, key STRING, value STRING")

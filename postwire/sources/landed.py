@@ -40,22 +40,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch scan of one landed table under ``tables_dir``.
-
-    Parsing JSON payloads is the CPU-heavy step of every job.  A large table
-    scans as many splits and parses in parallel as it is; a table stored as
-    fewer splits than the session has cores (a small file with one row
-    group) is spread round-robin first, so its parse does not run in one
-    task.  Column pruning still applies below the spread.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the table as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Batch scan of one landed table under ``tables_dir``, read in the splits it is stored in."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def _is_local_file(path: str) -> bool:

@@ -40,20 +40,17 @@ def test_word_count_golden(spark):
     assert sorted(r.value for r in lines.collect()) == sorted(["I:1", "am:1", "a:1", "tweet:2"])
 
 
-def test_flat_profiles_golden(spark):
-    rng = random.Random(7)
-    payloads, expected = [], []
-    for i in range(10):
-        uid = "".join(rng.choice("0123456789") for _ in range(15))
-        name = "".join(rng.choice("abcdefghij") for _ in range(10))
-        count = "201" if i % 2 == 0 else "50"
-        payloads.append(json.dumps({"user.id": uid, "user.name": "x" * 30, "user.screen_name": name,
-                                    "user.friends_count": "11", "user.followers_count": count}))
-        if i % 2 == 0:
-            expected.append(f'{{"user.id":"{uid}","user.followers_count":"201","user.screen_name":"{name}"}}')
-    authors = audience.followers_at_least(records.flat_authors(msgs(spark, payloads)), 200)
-    got = [r.value for r in audience.flat_author_messages(authors).collect()]
-    assert sorted(got) == sorted(expected)
+def test_flat_profiles_at_the_threshold(spark):
+    followers = {"7001": "199", "7002": "200", "7003": "201", "7004": "many"}
+    payloads = [
+        json.dumps({"user.id": uid, "user.screen_name": f"reader_{uid}", "user.followers_count": n})
+        for uid, n in followers.items()
+    ]
+    popular = audience.followers_at_least(records.flat_authors(msgs(spark, payloads)), 200)
+    assert sorted(r.value for r in audience.flat_author_messages(popular).collect()) == [
+        '{"user.id":"7002","user.followers_count":"200","user.screen_name":"reader_7002"}',
+        '{"user.id":"7003","user.followers_count":"201","user.screen_name":"reader_7003"}',
+    ]
 
 
 def test_source_digest_golden(spark):
@@ -299,3 +296,20 @@ def test_utf16_order_on_random_strings(spark):
     got = {r.i: r.s for r in df.select("i", utf16_sorted(F.col("t")).alias("s")).collect()}
     for i, xs in enumerate(lists):
         assert got[i] == sorted(xs, key=lambda s: s.encode("utf-16-be"))
+
+
+def test_large_counts_keep_all_digits(spark):
+    authors = spark.createDataFrame(
+        [("1", "9007199254740993"), ("2", "9223372036854775807"), ("3", "2.5"), ("4", "2e3"), ("5", "1e30")],
+        "user_id STRING, followers_count STRING",
+    )
+    assert {r.user_id: r.n for r in audience.whole_count(authors).collect()} == {
+        "1": 9007199254740993, "2": 9223372036854775807, "4": 2000,
+    }
+
+
+def test_an_empty_account_id_counts_as_an_author(spark):
+    from postwire.operators import sketches
+
+    posts = spark.createDataFrame([(T0, "a"), (T0, "b"), (T0, "")], "ts TIMESTAMP, user_id STRING")
+    assert sketches.distinct_authors(posts, 60).first().authors == 3.0

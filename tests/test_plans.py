@@ -76,3 +76,11 @@ def test_stream_ticks_never_reach_a_shuffle(spark, tables, tmp_path, capsys):
     assert "CASE WHEN is_tick" in lines[watermark - 1]
     assert all("is_tick" not in line for line in lines if "Exchange" in line)
     assert all("is_tick" not in line for line in lines[: watermark - 1])
+
+
+def test_tables_are_read_in_the_splits_they_are_stored_in(spark, data_root):
+    from postwire.plans import batch
+
+    for job in (batch.kafka_payloads, batch.nested_authors, batch.keyed_posts):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "RoundRobinPartitioning" not in plan
