@@ -15,6 +15,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from postwire.llm import bag_minhash
 from postwire.session import checkpoint_root
@@ -22,13 +23,13 @@ from postwire.session import checkpoint_root
 LEAST_SIMILARITY = 0.8
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(ArrayType(LongType()))
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
         yield pd.Series([x for part in bag_minhash.stretches(texts.tolist()) for x in bag_minhash.bands(part)], dtype=object)
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(ArrayType(LongType()))
 def _occurrences(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
         yield pd.Series([x for part in bag_minhash.stretches(texts.tolist()) for x in bag_minhash.occurrences(part)], dtype=object)

@@ -102,7 +102,7 @@ def default_rules() -> list[Rule]:
         Rule("repeated_words", 100 * F.col("n_repeat_words") > 50 * n),
         Rule("symbols", F.col("n_symbols") > 0.1 * n),
         Rule("repeated_lines", (F.col("n_dup_lines") > 2) & (F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n")))),
-        Rule("word_length", ~(F.col("word_chars") / n).between(2, 15)),
+        Rule("word_length", ~F.col("word_chars").between(2 * n, 15 * n)),
         Rule("capitals", capitals > 0.5 * F.col("word_chars")),
     ]
 

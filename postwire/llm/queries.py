@@ -11,6 +11,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from postwire.llm.chunked_bpe import decoded, encoded
 from postwire.llm.line_dedup import drop_common_lines
@@ -36,7 +37,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _crc32(data: pd.Series) -> pd.Series:
     return data.map(zlib.crc32).astype("int64")
 
