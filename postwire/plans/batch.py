@@ -89,6 +89,11 @@ def bad_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.bad_post_messages(_messages(spark, tables_dir, POSTS))
 
 
+def bad_word_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post messages that are not JSON objects, which the word counts skip."""
+    return records.bad_post_text_messages(_messages(spark, tables_dir, POSTS))
+
+
 def bad_tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kafka records without an extractable author."""
     return records.bad_kafka_records(_records(spark, tables_dir))
