@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +21,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postwire.llm.bpe import byte_characters
-from postwire.llm.tokenizers_in_tasks import tokenizer
+from postwire.llm.tokenizers_in_tasks import TextEncoder
 
 #: Bytes of a chunk on average, at least, and bytes that the rolling hash looks back on.
 MEAN_CHUNK, LEAST_CHUNK, WINDOW = 1024, 256, 32
 #: Text bytes that are cut at a time, and chunk bytes that a worker remembers.
-BATCH_BYTES, REMEMBERED_BYTES = 8 << 20, 16 << 20
+BATCH_BYTES, REMEMBERED_BYTES = 2 << 20, 8 << 20
+#: Texts answered at a time, and words that a worker remembers for encoding new chunks.
+ROWS, REMEMBERED_WORDS = 256, 300_000
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ class ChunkEncoder:
         settings = json.loads(tokenizer_json)
         if settings["normalizer"] or (settings["pre_tokenizer"] or {}).get("type") != "ByteLevel":
             raise ValueError("only plain byte-level tokenizers can be used")
-        self.tokenizer = tokenizer(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         byte = {c: bytes([b]) for b, c in enumerate(byte_characters())}
         tokens = {i: b"".join(byte[c] for c in t) for t, i in settings["model"]["vocab"].items()}
         tokens |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
@@ -79,9 +81,13 @@ class ChunkEncoder:
         self.known: dict[bytes, Chunk] = {}
         self.size = 0
 
+    @cached_property
+    def encode_text(self) -> TextEncoder:
+        """Made by the first text to encode; decoding needs none."""
+        return TextEncoder(self.tokenizer_json, REMEMBERED_WORDS)
+
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(x.ids, "<u4") for x in found]
+        return [np.frombuffer(self.encode_text(t.decode()), "<u4") for t in texts]
 
     def _learn(self, chunks: list[bytes]) -> None:
         if self.size > REMEMBERED_BYTES:
@@ -153,7 +159,8 @@ def encoded(text: Column, tokenizer_json: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = chunk_encoder(tokenizer_json)
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts.fillna("").tolist())), dtype=object)
+            for at in range(0, len(texts), ROWS):  # small answers: neither side holds all ids of a batch
+                yield pd.Series(list(encoder.encode(texts[at : at + ROWS].fillna("").tolist())), dtype=object)
 
     return encode(text)
 
@@ -165,6 +172,7 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = chunk_encoder(tokenizer_json)
         for packed in batches:
-            yield pd.Series([encoder.decode(x or b"") for x in packed], dtype=object)
+            for at in range(0, len(packed), ROWS):
+                yield pd.Series([encoder.decode(x or b"") for x in packed[at : at + ROWS]], dtype=object)
 
     return decode(ids)

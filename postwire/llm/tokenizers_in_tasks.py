@@ -35,13 +35,13 @@ def tokenizer(text: str) -> Tokenizer:
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers; each word is encoded when first asked for."""
 
-    def __init__(self, encoder: Tokenizer, before: str):
+    def __init__(self, encoder: Tokenizer, before: str, remembered: int):
         super().__init__()
-        self.encoder, self.before = encoder, before
+        self.encoder, self.before, self.remembered = encoder, before, remembered
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encoder.encode(self.before + word, add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.remembered:
             self.clear()
         self[word] = packed = np.array(ids, "<u4").tobytes()
         return packed
@@ -59,9 +59,9 @@ class TextEncoder:
     RUN = re.compile(r"\s ")
     CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 
-    def __init__(self, text: str):
-        self.spaced = WordIds(tokenizer(text), " ")
-        self.whole = WordIds(tokenizer(text), "")
+    def __init__(self, text: str, remembered: int = REMEMBERED_WORDS):
+        self.spaced = WordIds(tokenizer(text), " ", remembered)
+        self.whole = WordIds(tokenizer(text), "", remembered)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
