@@ -1,8 +1,8 @@
 """Column expressions for reading fields out of JSON payloads.
 
 Payloads are parsed with ``from_json`` against an explicit schema whose fields
-are all strings: a string field keeps its content, a number keeps its digits
-(19-digit ids survive intact), and an object or array becomes its JSON text.
+are all strings: a string field keeps its content, a number keeps its spelling
+(19-digit ids and ``2.50e2`` survive intact), and an object or array becomes its JSON text.
 A hidden corrupt-record field tells a payload that is not a JSON object
 (truncated, empty, ``null``, an array, plain text) from one that is.
 Single-quoted JSON and text after the closing brace are accepted.  Bare
@@ -15,6 +15,7 @@ they are read with ``getField`` right after parsing and renamed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -38,9 +39,33 @@ def object_schema(fields: Sequence[str | tuple[str, T.DataType]]) -> T.StructTyp
     return T.StructType(struct_fields)
 
 
+# A JSON number with a fraction or an exponent, up to the end of its field.
+_FRACTIONAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?+\d++)?+|[eE][+-]?+\d++)(?=\s*+[,}])"
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+
+
+def _leaf_names(schema: T.StructType) -> list[str]:
+    nested = [_leaf_names(f.dataType) if isinstance(f.dataType, T.StructType) else [f.name] for f in schema]
+    return [name for names in nested for name in names]
+
+
+def _as_written(payload: Column, schema: T.StructType) -> Column:
+    """The payload with quotes around the fractional numbers of the schema's fields.
+
+    The parser rewrites such numbers when it reads them as text (``2.50e2`` as
+    ``250.0``), but leaves strings alone.  Matches follow each other without a
+    gap and pass over whole strings, so text that looks like a field is safe.
+    """
+    names = "|".join(re.escape(name) for name in _leaf_names(schema))
+    field = rf"""["'](?:{names})["']\s*+:\s*+"""
+    unquoted = rf"(?s)\G((?:[^\"']++|(?!{field}{_FRACTIONAL})(?:{_STRING}))*+)({field})({_FRACTIONAL})"
+    return F.when(payload.rlike(rf":\s*+{_FRACTIONAL}"), F.regexp_replace(payload, unquoted, '$1$2"$3"')).otherwise(payload)
+
+
 def parse_object(payload: Column | str, fields: Sequence[str | tuple[str, T.DataType]]) -> Column:
     """Parse a JSON payload into a struct of the named top-level keys."""
-    return F.from_json(payload, object_schema(fields), _PARSE_OPTIONS)
+    schema = object_schema(fields)
+    return F.from_json(_as_written(F.col(payload) if isinstance(payload, str) else payload, schema), schema, _PARSE_OPTIONS)
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -313,3 +313,29 @@ def test_an_empty_account_id_counts_as_an_author(spark):
 
     posts = spark.createDataFrame([(T0, "a"), (T0, "b"), (T0, "")], "ts TIMESTAMP, user_id STRING")
     assert sketches.distinct_authors(posts, 60).first().authors == 3.0
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up payloads: bare fractions and exponents, also inside a text that looks like a field.
+    text = 'he wrote \\"user.id\\":1.50, twice'
+    profile = '{"user.id":1E2,"user.name":1.50,"user.screen_name":-0.10,"user.followers_count": 2.50e2 ,"user.friends_count":3.0}'
+    post = '{"text":"' + text + '","id":7.00,"source":1.5e+3,"user.id":1E2}'
+    single = "{'user.id':1.50,'text':2.50}"
+    broken = '{"user.id":1.50.2,"text":"x"}'
+    nested = '{"user":{"id":1E2,"screen_name":1.50,"followers_count":2.50e2},"text":"x"}'
+
+    author = records.flat_authors(msgs(spark, [profile])).first()
+    assert (author.user_id, author.screen_name, author.followers_count) == ("1E2", "-0.10", "2.50e2")
+    typed = records.keyed_profiles(msgs(spark, [profile])).first()
+    assert (typed.user_id, typed.name, typed.friends_count, typed.followers_count) == ("1E2", "1.50", 3, 250)
+    rows = {(r.user_id, r.id, r.source, r.text) for r in records.keyed_posts(msgs(spark, [post, single, broken])).collect()}
+    assert rows == {("1E2", "7.00", "1.5e+3", 'he wrote "user.id":1.50, twice'), ("1.50", None, None, "2.50")}
+    assert {r.text for r in records.post_texts(msgs(spark, [single])).collect()} == {"2.50"}
+    author = records.nested_authors(kafka(spark, [nested])).first()
+    assert (author.user_id, author.screen_name, author.followers_count) == ("1E2", "1.50", "2.50e2")
+
+
+def test_a_long_text_before_a_fraction_is_read(spark):
+    text = 'a \\"b\\" ' * 20_000
+    row = records.keyed_posts(msgs(spark, ['{"text":"' + text + '","user.id":1.50}'])).first()
+    assert row.user_id == "1.50" and len(row.text) == 6 * 20_000
