@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Entries that a worker's memory of encoded words may hold (about 200 MB) before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+from postwire.llm.bpe import byte_characters
+
+#: Encoded words that a worker remembers (about 80 MB).
+REMEMBERED_WORDS = 400_000
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -33,17 +36,56 @@ def tokenizer(text: str) -> Tokenizer:
 
 
 class WordIds(dict):
-    """Ids of words as little-endian 32-bit integers; each word is encoded when first asked for."""
+    """Ids of words as little-endian 32-bit integers; each word is encoded when first asked for.
+
+    At most ``remembered`` words are kept: when half as many have come in, those
+    not asked for since the last time are forgotten.
+
+    A word of Latin letters goes straight to the library's merging step, in the form
+    that normalizing and splitting would give it. Signs behind letters and single
+    newlines are pieces of their own, so ``word,`` is made of ``word`` and ``,``.
+    """
+
+    LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+    WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
+    SPELLED = {c: "".join(byte_characters()[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
 
-    def __init__(self, encoder: Tokenizer, before: str, remembered: int):
+    def __init__(self, encoder: Tokenizer, before: str, remembered: int, inside: WordIds | None = None):
         super().__init__()
         self.encoder, self.before, self.remembered = encoder, before, remembered
+        self.inside = self if inside is None else inside  # for what follows no space
+        self.older: dict[str, bytes] = {}
+        self.newline = self._by_library("\n")
+        sample = encoder.normalizer.normalize_str(before + "aÉ") if encoder.normalizer else before + "aÉ"
+        (piece, _), *others = encoder.pre_tokenizer.pre_tokenize_str(sample)
+        self.lower = piece.endswith("aé".translate(self.SPELLED))
+        form = ("aé" if self.lower else "aÉ").translate(self.SPELLED)
+        self.lead = piece.removesuffix(form)
+        self.direct = piece.endswith(form) and not others
+
+    def _by_library(self, text: str) -> bytes:
+        return np.array(self.encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encoded(self, word: str) -> bytes:
+        if self.direct and (found := self.WORD.fullmatch(word)):
+            letters, signs = found.groups()
+            if signs:
+                return self[letters] + self.inside[signs]
+            tokens = self.encoder.model.tokenize(self.lead + (word.lower() if self.lower else word).translate(self.SPELLED))
+            return pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        lines = word.split("\n")
+        if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
+            return self[lines[0]] + b"".join(self.newline + self.inside[x] for x in lines[1:])
+        return self._by_library(self.before + word)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encoder.encode(self.before + word, add_special_tokens=False).ids
-        if len(self) >= self.remembered:
+        packed = self.older.get(word)
+        if packed is None:
+            packed = self._encoded(word)
+        if 2 * len(self) >= self.remembered:
+            self.older = dict(self)
             self.clear()
-        self[word] = packed = np.array(ids, "<u4").tobytes()
+        self[word] = packed
         return packed
 
 
@@ -60,8 +102,8 @@ class TextEncoder:
     CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 
     def __init__(self, text: str, remembered: int = REMEMBERED_WORDS):
-        self.spaced = WordIds(tokenizer(text), " ", remembered)
         self.whole = WordIds(tokenizer(text), "", remembered)
+        self.spaced = WordIds(tokenizer(text), " ", remembered, self.whole)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:

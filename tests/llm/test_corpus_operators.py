@@ -47,6 +47,7 @@ TEXTS = [
     None, "", " ", "\n\n", "word", "<|endoftext|> and  <|endoftext|>", "a" * 5000, "   \t\n x  \r\n y", "Σ İ é \x1c \xa0 \x85 ’s",
     f"{prose(80)}\n{SHARED}\n{prose(9)}", f"{prose(80)}\n  {SHARED.upper()}  ", f"{SHARED}\n{SHARED}\n{prose(90)}",
     "go on now " * 60, LONG, LONG + " end", BASE, BASE, BASE.replace(BASE.split()[0], "changed"), BASE + " " + prose(10), prose(1023), prose(400),
+    "Yes, it's so; DON'T!, é, 3. (a), x?! end: <|endoftext|>a, <|endoftext|>.",
 ]
 
 
