@@ -6,12 +6,8 @@ whole table. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
-import zlib
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from postwire.llm.chunked_bpe import decoded, encoded
 from postwire.llm.line_dedup import drop_common_lines
@@ -37,11 +33,6 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-@F.pandas_udf(LongType())
-def _crc32(data: pd.Series) -> pd.Series:
-    return data.map(zlib.crc32).astype("int64")
-
-
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the context."""
     text = F.coalesce("text", F.lit(""))
@@ -56,7 +47,7 @@ def token_file_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_text(LOWER_CASE), END_ID)
     ids = read_token_files(spark, path)
-    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), _crc32("ids").alias("ids_crc32"))
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
