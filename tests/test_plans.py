@@ -54,28 +54,23 @@ def test_first_copy_is_kept_per_task_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_stream_ticks_never_reach_a_shuffle(spark, tables, tmp_path, capsys):
+def test_stream_ticks_never_reach_a_shuffle(spark, tables, capsys):
     from postwire.sources.landed import messages_view, stream_landed
     from postwire.streaming import jobs
 
     posts = messages_view(stream_landed(spark, tables, "post_messages"))
-    q = (
-        jobs.word_count_stream(posts, 60, 60)
-        .writeStream.format("noop")
-        .outputMode("append")
-        .option("checkpointLocation", str(tmp_path / "ck"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
     capsys.readouterr()
-    q.explain()
+    jobs.word_count_stream(posts, 60, 60).explain()
     text = capsys.readouterr().out
     lines = text.splitlines()
     watermark = next(i for i, line in enumerate(lines) if "EventTimeWatermark" in line)
-    assert "CASE WHEN is_tick" in lines[watermark - 1]
-    assert all("is_tick" not in line for line in lines if "Exchange" in line)
-    assert all("is_tick" not in line for line in lines[: watermark - 1])
+    # Only the on-time test, which removes ticks, lies between the watermark and the observed messages.
+    observed = next(i for i, line in enumerate(lines) if "CollectMetrics" in line)
+    assert "Filter" in lines[watermark - 1] and "received_at" in lines[watermark - 1]
+    assert not any("Exchange" in line for line in lines[observed:watermark])
+    # Nothing removes ticks or shuffles them before the watermark: their branch is the last one of the union.
+    ticks = max(i for i, line in enumerate(lines) if "9999-12-30" in line)
+    assert not any(x in line for line in lines[ticks:] for x in ("Filter", "Exchange"))
 
 
 def test_tables_are_read_in_the_splits_they_are_stored_in(spark, data_root):
