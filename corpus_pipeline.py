@@ -29,7 +29,7 @@ def toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """Keep documents that score below 0.5; the model learns from the labelled ones among them."""
     checkpoint_root(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(docs, labels)
     scored = docs.select(F.struct("*").alias("row"), toxicity(F.col("text"), model).alias("score"))
     return scored.filter(F.col("score") < 0.5).select("row.*")
 

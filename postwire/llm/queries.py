@@ -110,7 +110,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit(docs.join(labels.filter(~held_out), "doc_id"), FIT_ROWS)
+    model = fit(docs, labels.filter(~held_out), FIT_ROWS)
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

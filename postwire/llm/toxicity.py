@@ -143,14 +143,17 @@ def _entries(sample: DataFrame, toxic: int, clean: int) -> list[str]:
     return sorted(chosen)
 
 
-def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of up to ``rows`` documents; rows with a null label are left out.
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and ``toxic`` (0 or 1) of up to about ``rows`` labels, joined by ``doc_id``.
 
-    Without examples of both kinds the model gives every text the same score.
+    Null labels are left out. Labels are sampled before the join, so that they fit
+    into each task and no text but the chosen ones leaves its own. Without examples of
+    both kinds the model gives every text the same score.
     """
-    known = labelled.filter(F.col("toxic").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    total = known.select("toxic").count()
-    sample = known.sample(min(1.0, rows / max(1, total)), seed=5).checkpoint()
+    known = labels.filter(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = known.sample(min(1.0, rows / max(1, known.count())), seed=5).checkpoint()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
     kinds = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = kinds.get(1, 0), kinds.get(0, 0)
     if not toxic or not clean:

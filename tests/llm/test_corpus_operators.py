@@ -213,13 +213,15 @@ def test_lexicon_finds_misspelled_words():
 def test_toxicity_on_held_out_texts(spark):
     rude = ["grumbler", "nitwitted", "blockhead"]
     rows = [(prose(40) + (f" you {_random.choice(rude)} " if i % 3 == 0 else " ") + prose(9), int(i % 3 == 0)) for i in range(400)]
-    table = spark.createDataFrame([*rows, (None, 0), ("", 0), (prose(5), None)], "text string, toxic int")
-    model = fit(table)
+    rows = [(i, *row) for i, row in enumerate([*rows, (None, 0), ("", 0), (prose(5), None)])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    labels = table.select("doc_id", "toxic").union(spark.createDataFrame([(-1, 1), (None, 1)], "doc_id bigint, toxic int"))
+    model = fit(table, labels)
     assert {e[:4] for e in model.entries} == {w[:4] for w in rude}
     new = [f"{prose(30)} you blockhed {prose(3)}", f"{prose(20)} grumbler", prose(50), "", None]
     scores = [r.s for r in spark.createDataFrame([(t,) for t in new], "text string").select(toxicity(F.col("text"), model).alias("s")).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[1] > 0.5 > max(scores[2:])
-    assert fit(table.limit(0)).entries == []
+    assert fit(table.limit(0), labels).entries == []
 
 
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
