@@ -3,16 +3,18 @@
 Signatures (see ``bag_minhash``) propose pairs, the bags of word shingles decide:
 texts are linked if their weighted Jaccard similarity is at least 0.8, and links
 join documents into groups. Copies of one text are represented by a single
-document. In a band's bucket each text is compared with a few leaders instead of
-all others, so the work grows with the number of texts, not with its square.
+document. In a band's bucket each text is first compared with a few leaders, which
+puts most near copies into one group. Where a bucket still holds several groups,
+all its texts of different groups are compared, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -21,6 +23,8 @@ from postwire.llm import bag_minhash
 from postwire.session import checkpoint_root
 
 LEAST_SIMILARITY = 0.8
+#: Texts, and their bytes, on each side of a tile, about; and shingles that are counted at a time.
+TILE_TEXTS, TILE_BYTES, TILE_SHINGLES = 1000, 8 << 20, 4096
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -67,6 +71,47 @@ def _groups(links: DataFrame) -> DataFrame:
         labels = newer.select("doc", F.col("newer").alias("label"))
 
 
+def _linked_labels(tile: pa.Table) -> pa.Table:
+    """Labels of different groups that a link joins, among the texts of a tile (``part``, ``label``, ``shingles``)."""
+    part, label = (tile[c].to_numpy() for c in ("part", "label"))
+    lists = tile["shingles"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    text = np.repeat(np.arange(sizes.size), sizes)
+    _, shingle = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    # only shingles that several groups hold can link them
+    of = label[text]
+    least, most = np.full(shingle.size, np.iinfo(np.int64).max), np.full(shingle.size, np.iinfo(np.int64).min)
+    np.minimum.at(least, shingle, of)
+    np.maximum.at(most, shingle, of)
+    shared = (least < most)[shingle]
+    text, (_, shingle) = text[shared], np.unique(shingle[shared], return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    text, shingle = text[order], shingle[order]
+    rows, columns = (np.flatnonzero(part == p) for p in (part.min(), part.max()))
+    both = np.zeros((rows.size, columns.size))
+    for start in range(0, int(shingle[-1]) + 1 if shingle.size else 0, TILE_SHINGLES):
+        some = slice(*np.searchsorted(shingle, [start, start + TILE_SHINGLES]))
+        holds = np.zeros((sizes.size, TILE_SHINGLES), np.float32)
+        holds[text[some], shingle[some] - start] = 1
+        both += holds[rows] @ holds[columns].T
+    alike = both >= LEAST_SIMILARITY * (sizes[rows][:, None] + sizes[columns] - both)
+    a, b = np.nonzero(alike & (label[rows][:, None] != label[columns]))
+    found = np.unique(np.sort(np.column_stack([label[rows[a]], label[columns[b]]]), axis=1), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _links_between_groups(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of groups with a link between them, from all texts that share a bucket but no group."""
+    labelled = buckets.join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+    parts = F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("bytes") / TILE_BYTES)).cast("int")
+    several = labelled.groupBy("band", "key").agg(parts.alias("parts"), F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
+    part = F.pmod(F.xxhash64("doc"), "parts").cast("int")
+    dealt = labelled.join(several.select("band", "key", "parts"), ["band", "key"]).withColumn("part", part)
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.select("band", "key", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"), "part", "label", "doc")
+    return tiles.join(sets, "doc").drop("doc").groupBy("band", "key", "row", "column").applyInArrow(_linked_labels, "a bigint, b bigint").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` for each row of ``docs``: the smallest ``doc_id`` in its group.
 
@@ -78,20 +123,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     copy = F.struct(F.xxhash64(text).alias("one"), F.hash(text).alias("two"))
-    texts = docs.select("doc_id", copy.alias("copy"), _bands(text).alias("bands")).checkpoint()
-    distinct = texts.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")).checkpoint()
-    buckets = distinct.select("doc", F.posexplode("bands").alias("band", "key"))
+    texts = docs.select("doc_id", copy.alias("copy"), F.octet_length(text).alias("bytes"), _bands(text).alias("bands")).checkpoint()
+    distinct = texts.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands")).checkpoint()
+    buckets = distinct.select("doc", "bytes", F.posexplode("bands").alias("band", "key"))
     mixed = F.xxhash64("doc", "band")
     pairs = _with_leaders(buckets, [F.min("doc"), F.max("doc"), F.min_by("doc", mixed), F.max_by("doc", mixed)]).checkpoint()
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(members, "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), _occurrences(text).alias("shingles")).checkpoint()
-    links = _compared(pairs, sets).checkpoint()
-    # a text that many others turned out to resemble leads next: it may link those that no first leader did
-    degrees = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count("*").alias("links"))
-    ranked = buckets.join(degrees, "doc", "left").withColumn("links", F.coalesce("links", F.lit(0)))
-    later = _with_leaders(ranked, [F.max_by("doc", F.struct("links", "doc"))]).join(pairs, ["a", "b"], "left_anti")
-    groups = _groups(reduce(DataFrame.union, [links, _compared(later, sets)]))
-    of_text = distinct.select("copy", "doc").join(groups, "doc", "left").select("copy", F.coalesce("label", "doc").alias("class_id"))
+    groups = _groups(_compared(pairs, sets))
+    merged = _groups(_links_between_groups(buckets, sets, groups)).toDF("label", "merged")
+    of_text = distinct.select("copy", "doc").join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+    of_text = of_text.join(merged, "label", "left").select("copy", F.coalesce("merged", "label").alias("class_id"))
     return texts.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id")
 
 

@@ -5,6 +5,7 @@ All texts, addresses and insults are made up for these tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from postwire.llm import bag_minhash, simple8b
+from postwire.llm import bag_minhash, near_duplicates, simple8b
 from postwire.llm.bpe import merge_table
 from postwire.llm.chunked_bpe import decoded, encoded
 from postwire.llm.line_dedup import drop_common_lines
@@ -172,6 +173,26 @@ def test_near_copies_form_groups(docs, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_without_a_common_leader_form_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 16)
+    words = prose(150).split()
+    texts = []
+    for _ in range(150):  # most are too far from each other, some are not
+        changed = list(words)
+        for at in _random.sample(range(len(words)), _random.randint(1, 6)):
+            changed[at] = f"new{_random.randint(0, 10**9)}"
+        texts.append(" ".join(changed))
+    bags = [set(x.tolist()) for x in bag_minhash.occurrences(texts)]
+    bands = [set(enumerate(x.tolist())) for x in bag_minhash.bands(texts)]
+    expected = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if bands[i] & bands[j] and len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j]):
+            low, high = sorted((expected[i], expected[j]))
+            expected = [low if x == high else x for x in expected]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_groups(table).collect()} == dict(enumerate(expected))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     points = [*rng.normal(size=(300, 12)).tolist(), *[[1.0] * 12] * 40]
