@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -112,32 +112,51 @@ def _links_between_groups(buckets: DataFrame, sets: DataFrame, groups: DataFrame
     return tiles.join(sets, "doc").drop("doc").groupBy("band", "key", "row", "column").applyInArrow(_linked_labels, "a bigint, b bigint").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` for each row of ``docs``: the smallest ``doc_id`` in its group.
+def _copy(text: Column) -> Column:
+    """What tells texts apart."""
+    return F.struct(F.xxhash64(text).alias("one"), F.hash(text).alias("two"))
 
-    A document without near copies is its own group. Shingles are runs of five
-    words between ASCII white space, with their number of occurrences; a text of
-    fewer words is one shingle. Null and empty texts are copies of each other.
-    Rows with the same ``doc_id`` form one document.
-    """
+
+def _grouped_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, copy`` of each row, and for each text ``copy``, its smallest ``doc_id``, that of its group, and if it is the ``first`` there."""
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    copy = F.struct(F.xxhash64(text).alias("one"), F.hash(text).alias("two"))
-    texts = docs.select("doc_id", copy.alias("copy"), F.octet_length(text).alias("bytes"), _bands(text).alias("bands")).checkpoint()
-    distinct = texts.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands")).checkpoint()
+    texts = docs.select("doc_id", _copy(text).alias("copy"), F.octet_length(text).alias("bytes"), _bands(text).alias("bands")).checkpoint()
+    distinct = texts.groupBy("copy").agg(F.min("doc_id").alias("least_id"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands"))
+    # ids may be missing or repeated, so texts have numbers of their own, which the checkpoint keeps
+    distinct = distinct.withColumn("doc", F.monotonically_increasing_id()).checkpoint()
     buckets = distinct.select("doc", "bytes", F.posexplode("bands").alias("band", "key"))
     mixed = F.xxhash64("doc", "band")
     pairs = _with_leaders(buckets, [F.min("doc"), F.max("doc"), F.min_by("doc", mixed), F.max_by("doc", mixed)]).checkpoint()
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(members, "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), _occurrences(text).alias("shingles")).checkpoint()
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    chosen = distinct.select("doc", "copy", "least_id").join(members, "doc", "left_semi")
+    rows = docs.select("doc_id", text.alias("text"), _copy(text).alias("copy")).join(chosen, "copy").filter(F.col("doc_id").eqNullSafe(F.col("least_id")))
+    sets = rows.select("doc", _occurrences("text").alias("shingles")).dropDuplicates(["doc"]).checkpoint()
     groups = _groups(_compared(pairs, sets))
     merged = _groups(_links_between_groups(buckets, sets, groups)).toDF("label", "merged")
-    of_text = distinct.select("copy", "doc").join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
-    of_text = of_text.join(merged, "label", "left").select("copy", F.coalesce("merged", "label").alias("class_id"))
-    return texts.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id")
+    alone = merged.join(groups.select(F.col("doc").alias("label")), "label", "left_anti")  # texts that had no link before
+    groups = groups.join(merged, "label", "left").select("doc", F.coalesce("merged", "label").alias("label")).union(alone)
+    own = F.struct(F.isnull("least_id").alias("missing"), "least_id", "doc")
+    heads = groups.join(distinct.select("doc", "least_id"), "doc").groupBy("label").agg(F.min(own).alias("head"))
+    of_text = distinct.select("copy", "doc", "least_id").join(groups.join(heads, "label").select("doc", "head"), "doc", "left").withColumn("head", F.coalesce("head", own))
+    return texts.select("doc_id", "copy"), of_text.select("copy", "least_id", F.col("head.least_id").alias("class_id"), (F.col("head.doc") == F.col("doc")).alias("first"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` for each row of ``docs``: the smallest ``doc_id`` in its group.
+
+    A document without near copies is its own group. Shingles are runs of five
+    words between ASCII white space, with their number of occurrences; a text of
+    fewer words is one shingle. Null and empty texts are copies of each other.
+    Rows are grouped by their texts alone; ``class_id`` is null if no row of a group has a ``doc_id``.
+    """
+    rows, of_text = _grouped_texts(docs)
+    return rows.join(of_text, "copy").select("doc_id", "class_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near copies, with all its columns."""
-    stay = near_duplicate_groups(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest ``doc_id`` of each group of near copies, with all its columns; one without an id if none has any."""
+    _, of_text = _grouped_texts(docs)
+    stay = of_text.filter("first").select("copy", "least_id")
+    rows = docs.select(F.struct("*").alias("row"), _copy(F.coalesce("text", F.lit(""))).alias("copy")).join(stay, "copy")
+    return rows.filter(F.col("row.doc_id").eqNullSafe(F.col("least_id"))).dropDuplicates(["copy"]).select("row.*")

@@ -173,6 +173,13 @@ def test_near_copies_form_groups(docs, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_documents_with_missing_or_repeated_ids_stay(spark):
+    one, other, third, fourth = (prose(60) for _ in range(4))
+    rows = [(None, one), (None, one), (None, other), (5, other), (7, third), (7, fourth), (None, fourth + " end")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (5, other), (7, third), (7, fourth)])
+
+
 def test_near_copies_without_a_common_leader_form_groups(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 16)
     words = prose(150).split()
