@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 FIT_ROWS = 20_000
 #: Letters of lexicon entries, and the least length of an entry that may be misspelled.
 SHORTEST, LONGEST, MISSPELLABLE = 4, 12, 5
+#: The least length of an entry whose first letter may be another one; a digit or sign may stand there in any that may be misspelled.
+OTHER_FIRST = 7
 #: Words to either side of a match that tell whether it is quoted.
 CONTEXT = 4
 #: Distinct words that a worker remembers.
@@ -31,12 +33,16 @@ REMEMBERED_WORDS = 400_000
 REPORTING = frozenset("said says called wrote quoted quote accused reported alleged word term slur insult".split())
 QUOTES = re.compile("[\"“”„«»‹›]")
 LETTERS = re.compile(r"[^\W\d_]+")
+#: What surrounds words; other signs may stand for a letter.
+PUNCTUATION = "\"'“”„«»‹›‘’()[]{}<>.,:;?…-–—_"
 
 
 class Lexicon:
-    """A trie of word beginnings, walked with up to one edit after the first letter.
+    """A trie of word beginnings, walked with up to one edit.
 
-    A state is a set of (trie node, edits). States and their steps are kept as they
+    The first letter may be wrong or follow an extra one, but not be missing: what is left is mostly another word.
+    A state is a set of (trie node, edits); another first letter counts as two edits, which only long entries
+    allow. States and their steps are kept as they
     are met, so a word costs one lookup for each letter, and most end after a few.
     """
 
@@ -44,7 +50,7 @@ class Lexicon:
 
     def __init__(self, entries: list[str]):
         self.children: list[dict[str, int]] = [{}]
-        self.ends: list[int] = [0]  # 0: no entry ends here, 1: exact spelling only, 2: may be misspelled
+        self.ends: list[int] = [0]  # 0: no entry ends here, else one more than the edits it allows
         for entry in entries:
             node = 0
             for letter in entry:
@@ -53,7 +59,7 @@ class Lexicon:
                     self.children.append({})
                     self.ends.append(0)
                 node = self.children[node][letter]
-            self.ends[node] = 2 if len(entry) >= MISSPELLABLE else 1
+            self.ends[node] = 1 + (len(entry) >= MISSPELLABLE) + (len(entry) >= OTHER_FIRST)
         self.steps: dict[tuple[frozenset, str], tuple[frozenset, int]] = {}
 
     def _step(self, state: frozenset, letter: str) -> tuple[frozenset, int]:
@@ -62,13 +68,14 @@ class Lexicon:
         for node, edits in state:
             if letter in self.children[node]:
                 after.add((self.children[node][letter], edits))
-            if not edits and node:
-                after.add((node, 1))  # an extra letter
+            if not edits:
+                cost = 1 if node or not letter.isalpha() else 2
+                after.add((node, cost))  # an extra letter
                 for child in self.children[node].values():
-                    after.add((child, 1))  # a wrong letter
-                    if letter in self.children[child]:
+                    after.add((child, cost))  # a wrong letter
+                    if node and letter in self.children[child]:
                         after.add((self.children[child][letter], 1))  # a missing letter
-        found = max((2 - edits for node, edits in after if self.ends[node] > edits), default=0)
+        found = max((1 if edits else 2 for node, edits in after if self.ends[node] > edits), default=0)
         return frozenset(after), found
 
     def match(self, word: str) -> int:
@@ -97,7 +104,9 @@ class WordMatches(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        found = self[word] = max((self.lexicon.match(x) for x in LETTERS.findall(word.lower())), default=0)
+        lower = word.lower()
+        # as a whole too, where a digit or sign inside counts as a wrong or extra letter
+        found = self[word] = max(self.lexicon.match(x) for x in {*LETTERS.findall(lower), lower.strip(PUNCTUATION)})
         return found
 
 

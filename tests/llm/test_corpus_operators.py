@@ -26,7 +26,7 @@ from postwire.llm.quality_rules import good_documents, judged
 from postwire.llm.token_counts import token_count
 from postwire.llm.token_files import read_token_files, write_token_files
 from postwire.llm.tokenizers_in_tasks import tokenizer, tokenizer_text
-from postwire.llm.toxicity import Lexicon, fit, toxicity
+from postwire.llm.toxicity import Lexicon, WordMatches, fit, toxicity
 from postwire.llm.url_templates import UrlRule, judged_urls
 
 BYTE_LEVEL, LOWER_CASE = tokenizer_text("byte_bpe_50k.json"), tokenizer_text("word_bpe_49k.json")
@@ -238,6 +238,12 @@ def test_lexicon_finds_misspelled_words():
     assert [lexicon.match(w) for w in words] == [2, 2, 1, 1, 1, 0, 0, 2, 0, 0]
 
 
+def test_words_disguised_by_digits_and_signs_match():
+    matches = WordMatches(["grumbler", "nitwit"])  # made-up insults and disguises
+    words = ["gr1mbler", "gr*mbler!", '"n1twit"', "*itwit", "qrumbler", "(grumbler)", "bitwit", '"rumbler"', "n1tw1t", "12", "--"]
+    assert [matches[w] for w in words] == [1, 1, 1, 1, 1, 2, 0, 0, 0, 0, 0]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rude = ["grumbler", "nitwitted", "blockhead"]
     rows = [(prose(40) + (f" you {_random.choice(rude)} " if i % 3 == 0 else " ") + prose(9), int(i % 3 == 0)) for i in range(400)]
