@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: Levels of the tree below the host; deeper segments belong to the template above them.
 DEPTH = 2
-#: URLs, and share of its siblings' URLs, that a segment needs to stand in a template as it is.
+#: URLs, and share of its siblings' URLs, that a segment needs on its host or on all hosts together to stand in a template as it is.
 LEAST_URLS, LEAST_SHARE = 5, 0.02
 #: Examples that a parent's share weighs as much as, and deviations by which a node must differ from it.
 PRIOR, DEVIATIONS = 5.0, 2.0
@@ -52,6 +52,14 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
+def _frequent(nodes: DataFrame, parent: list[str]) -> DataFrame:
+    """``parent`` and ``segment`` of the segments that hold enough of the URLs below their parent."""
+    counted = nodes.groupBy(*parent, "segment").agg(F.sum("n").alias("urls"))
+    siblings = counted.groupBy(*parent).agg(F.sum("urls").alias("all"))
+    often = counted.filter(F.col("urls") >= LEAST_URLS).join(siblings, parent).filter(F.col("urls") >= LEAST_SHARE * F.col("all"))
+    return often.select(*parent, "segment")
+
+
 def _templates(paths: DataFrame) -> DataFrame:
     """``paths`` (host, path, urls, ...) with ``template``: an array of segments, wildcards for those that vary."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -59,8 +67,10 @@ def _templates(paths: DataFrame) -> DataFrame:
     for level in range(DEPTH):
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
         nodes = tree.filter("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("urls").alias("n"))
-        siblings = nodes.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        literal = nodes.filter(F.col("n") >= LEAST_URLS).join(siblings, ["host", "template"]).filter(F.col("n") >= LEAST_SHARE * F.col("all"))
+        own = _frequent(nodes, ["host", "template"])
+        # what is common elsewhere means the same on a host with few URLs
+        common = nodes.join(_frequent(nodes, ["template"]), ["template", "segment"], "left_semi")
+        literal = own.union(common.select(own.columns)).distinct()
         tree = tree.join(literal.select("host", "template", "segment", F.lit(True).alias("literal")), ["host", "template", "segment"], "left")
         part = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.when(F.col("literal"), F.col("segment")).otherwise("*")))
         tree = tree.withColumn("template", F.concat("template", part)).drop("literal")

@@ -230,6 +230,7 @@ def test_url_rules_and_templates(spark):
         ("shop.org", "", None), ("xorg", "/a", None), ("org", "/a", "org/"),
     ]
     assert len(got) == len(rows) and got[4][3] == "block" and got[3][3] == "allow"
+    assert [x[3] for x in got[-2:]] == ["block", "allow"]  # learned on other hosts
 
 
 def test_lexicon_finds_misspelled_words():
