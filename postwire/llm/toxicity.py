@@ -10,6 +10,7 @@ others. A logistic model turns the counts into a score.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ FIT_ROWS = 20_000
 SHORTEST, LONGEST, MISSPELLABLE = 4, 12, 5
 #: The least length of an entry whose first letter may be another one; a digit or sign may stand there in any that may be misspelled.
 OTHER_FIRST = 7
+#: Toxic documents that an entry needs, how much more often it must occur in them, and its least log-likelihood ratio (chance: one in a million).
+LEAST_TOXIC, LEAST_LIFT, LEAST_RATIO = 6, 15, 24.0
 #: Words to either side of a match that tell whether it is quoted.
 CONTEXT = 4
 #: Distinct words that a worker remembers.
@@ -140,14 +143,20 @@ def _entries(sample: DataFrame, toxic: int, clean: int) -> list[str]:
     lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
     begun = counted.filter(F.length("word") >= SHORTEST).select("t", "c", F.explode(F.transform(lengths, lambda n: F.left("word", n))).alias("entry"))
     lift = (F.sum("t") + 0.5) / (toxic + 1) / ((F.sum("c") + 0.5) / (clean + 1))
-    strong = begun.groupBy("entry").agg(F.sum("t").alias("t"), lift.alias("lift")).filter((F.col("lift") > 15) & (F.col("t") >= max(6, toxic / 100)))
-    counts = {r["entry"]: r["t"] for r in strong.collect()}  # few: each takes one toxic document in 100 of a bounded sample
+    t, c = F.col("t"), F.col("c")
+    share = toxic / (toxic + clean)
+    ratio = 2 * (t * F.log(t / ((t + c) * share)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - share)))).otherwise(0.0))
+    often = begun.groupBy("entry").agg(F.sum("t").alias("t"), F.sum("c").alias("c"), lift.alias("lift")).filter((F.col("lift") > LEAST_LIFT) & (t >= LEAST_TOXIC))
+    counts = {r["entry"]: r["t"] for r in often.filter(ratio >= LEAST_RATIO).collect()}  # the bounded sample bounds them
+    longer = defaultdict(list)
+    for entry in counts:
+        longer[entry[:-1]].append(entry)
     chosen: list[str] = []
     for entry in sorted(counts, key=len):
         if any(counts.get(entry[:n]) for n in range(SHORTEST, len(entry))):
             continue  # a shorter one was dealt with
-        while longer := [e for e in counts if len(e) == len(entry) + 1 and e.startswith(entry) and counts[e] >= 0.9 * counts[entry]]:
-            entry = longer[0]
+        while same := [e for e in longer[entry] if counts[e] >= 0.9 * counts[entry]]:
+            entry = same[0]
         chosen.append(entry)
     return sorted(chosen)
 

@@ -259,6 +259,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert fit(table.limit(0), labels).entries == []
 
 
+def test_rare_insults_enter_the_lexicon(spark):
+    rude = ["grumbler", "nitwitted", "blockhead"]  # made up; the last stands in 12 of 1,510 toxic texts
+    rows = [(i, f"you {rude[2] if i < 12 else rude[i % 2]}" if i < 1510 else "a fine day", int(i < 1510)) for i in range(5000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert {e[:4] for e in fit(table, table.select("doc_id", "toxic")).entries} == {w[:4] for w in rude}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     clean = [prose(120) for _ in range(40)]
     junk = ["buy " * 90, "| " * 100, None, ""]
