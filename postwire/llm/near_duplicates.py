@@ -57,7 +57,7 @@ def _with_leaders(buckets: DataFrame, leaders: list) -> DataFrame:
     return met.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
 
 
-def _groups(links: DataFrame) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
     """``doc, label`` for each linked text: the smallest number among all that links lead to."""
     edges = links.union(links.select("b", "a")).toDF("doc", "next").distinct().checkpoint()
     labels = edges.groupBy("doc").agg(F.least(F.min("next"), F.first("doc")).alias("label")).checkpoint()
@@ -132,8 +132,8 @@ def _grouped_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     chosen = distinct.select("doc", "copy", "least_id").join(members, "doc", "left_semi")
     rows = docs.select("doc_id", text.alias("text"), _copy(text).alias("copy")).join(chosen, "copy").filter(F.col("doc_id").eqNullSafe(F.col("least_id")))
     sets = rows.select("doc", _occurrences("text").alias("shingles")).dropDuplicates(["doc"]).checkpoint()
-    groups = _groups(_compared(pairs, sets))
-    merged = _groups(_links_between_groups(buckets, sets, groups)).toDF("label", "merged")
+    groups = linked_groups(_compared(pairs, sets))
+    merged = linked_groups(_links_between_groups(buckets, sets, groups)).toDF("label", "merged")
     alone = merged.join(groups.select(F.col("doc").alias("label")), "label", "left_anti")  # texts that had no link before
     groups = groups.join(merged, "label", "left").select("doc", F.coalesce("merged", "label").alias("label")).union(alone)
     own = F.struct(F.isnull("least_id").alias("missing"), "least_id", "doc")

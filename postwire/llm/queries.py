@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwire.llm.chunked_bpe import decoded, encoded
+from postwire.llm.fill_in_middle import fill_in_middle, restored
 from postwire.llm.line_dedup import drop_common_lines
 from postwire.llm.near_duplicates import near_duplicate_groups
 from postwire.llm.nearest_vectors import nearest_vectors
 from postwire.llm.packing import pack_documents
 from postwire.llm.quality_rules import judged
+from postwire.llm.simhash import fingerprint_groups
 from postwire.llm.token_counts import token_count
 from postwire.llm.token_files import read_token_files, write_token_files
 from postwire.llm.tokenizers_in_tasks import tokenizer_text
 from postwire.llm.toxicity import FIT_ROWS, fit, toxicity
 from postwire.llm.url_templates import UrlRule, judged_urls
+from postwire.llm.vector_codes import encoded_vectors, learned_codebooks
 from postwire.session import checkpoint_root, run_folder
 
 BYTE_LEVEL, LOWER_CASE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -119,3 +122,27 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, searched among all."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 100 == 0), 10)
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and the first document that links of near fingerprints lead to."""
+    return fingerprint_groups(_table(spark, tables_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for gap filling; digests of the result and of the text restored from it."""
+    made = fill_in_middle(_table(spark, tables_dir, "documents"))
+    text = restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for name, c in (("output_sha256", F.col("output")), ("restored_sha256", text))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of each embedding, its error and that of its label, and a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    entries = learned_codebooks(vectors)
+    coded = encoded_vectors(vectors, entries).select("vec_id", "label", "code", "error")
+    of_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    digest = F.sha2(F.lit(",".join(map(str, entries.ravel().tolist()))).cast("binary"), 256)
+    joined = coded.join(of_label, F.col("label").eqNullSafe(F.col("same")))
+    return joined.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
