@@ -124,11 +124,7 @@ def _value(s, i):
     m = _NUMBER.match(s, i)
     if m and m.group(0):
         t = m.group(0)
-        if m.group(2) or m.group(3):
-            f = float(t)
-            text = repr(f) if "e" not in repr(f) else t
-        else:
-            text = str(int(t))
+        text = t if m.group(2) or m.group(3) else str(int(t))
         return Raw(float(t), text), m.end()
     raise Bad("value")
 
