@@ -33,6 +33,8 @@ WORDS, SEED = 3, 42
 STRETCH = 1 << 20
 #: Fingerprints with a common key, above which the key is refined, unless fewer bits than this are left.
 CROWD, LEAST_BITS = 16384, 16
+#: Keys that cost as much as a candidate, which is joined, moved and compared; keys are only counted.
+CANDIDATE = 100
 
 
 # -------------------------------------------------------------- fingerprints
@@ -127,7 +129,7 @@ class Bits:
                 p = self.set[group]
                 differ = 2 * p * (1 - p)
                 candidates = self.n * np.prod(1 - differ) * _at_most(differ / (1 - differ))
-                row[1:] = _at_most(p) + candidates
+                row[1:] = _at_most(p) + CANDIDATE * candidates
             cost, allowed = _allotted(costs)
             plans.append((cost, [Part(g, a) for g, a in zip(groups, allowed, strict=True) if a >= 0]))
         return min(plans, key=lambda plan: plan[0])[1]
