@@ -8,12 +8,20 @@ returns what the sink holds, read back as a batch.  Running the same function
 again with the same ``output`` resumes from the checkpoints: already
 processed files are not read again and nothing is written twice.
 
+Message tables are read in order of arrival, whatever order their files were
+written in: a large backlog, or one with ``max_files_per_trigger``, is read slice by
+slice (``postwire.streaming.arrival``).  Files that land with messages older
+than those of a finished run are late: windows that are written don't change, and
+a warning tells how many rows came after them.
+
 For an always-on deployment, build the same streams with
 ``postwire.streaming.jobs`` and start them without ``availableNow``.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +36,9 @@ from postwire.sources.landed import KAFKA_RECORDS, POSTS, PROFILES, messages_vie
 from postwire.sources.message_table import read_message_table, write_message_table
 from postwire.sources.text_files import read_windowed_text, stream_windowed_text
 from postwire.streaming import jobs
+from postwire.streaming.arrival import arrival_order
 
+log = logging.getLogger(__name__)
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,14 +77,30 @@ def _state_partitions(spark: SparkSession, partitions: int | None):
 def _run(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
+        dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
+        if dropped:
+            log.warning("%d rows came after their windows were written: their files landed after later ones had been read", dropped)
 
 
 def _parquet_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return write_message_table(df, path, checkpoint, available_now=available_now)
 
 
-def _messages(spark: SparkSession, tables_dir: str, name: str, max_files: int | None) -> DataFrame:
-    return messages_view(stream_landed(spark, tables_dir, name, max_files))
+def _replay(
+    spark: SparkSession,
+    tables_dir: str,
+    names: list[str],
+    out: str,
+    max_files: int | None,
+    state_partitions: int | None,
+    start: Callable[..., list[StreamingQuery]],
+) -> None:
+    """Run the queries that ``start`` makes of the landed message tables, in order of arrival."""
+    for files in arrival_order(spark, tables_dir, names, f"{out}/_checkpoints/read", max_files):
+        landed = [stream_landed(spark, tables_dir, name, files=some) for name, some in zip(names, files, strict=True)]
+        with _state_partitions(spark, state_partitions):
+            queries = start(*landed)
+        _run(queries)
 
 
 def word_count_text_files(
@@ -95,15 +121,17 @@ def word_count_text_files(
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "word_count_text_files")
-    posts = _messages(spark, tables_dir, POSTS, max_files_per_trigger)
-    lines = jobs.word_count_stream(posts, seconds, slack_seconds)
-    rejected = jobs.rejected_stream(posts, records.parse_post_texts)
-    with _state_partitions(spark, state_partitions):
-        queries = [
+
+    def start(landed: DataFrame) -> list[StreamingQuery]:
+        posts = messages_view(landed)
+        lines = jobs.word_count_stream(posts, seconds, slack_seconds)
+        rejected = jobs.rejected_stream(posts, records.parse_post_texts)
+        return [
             stream_windowed_text(lines, f"{out}/lines", shards, f"{out}/_checkpoints/lines"),
             _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
         ]
-    _run(queries)
+
+    _replay(spark, tables_dir, [POSTS], out, max_files_per_trigger, state_partitions, start)
     return read_windowed_text(spark, f"{out}/lines")
 
 
@@ -125,27 +153,28 @@ def source_digest_topic(
     """
     check_seconds(seconds)
     out = output or run_folder(spark, "source_digest_topic")
-    profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
-    posts = _messages(spark, tables_dir, POSTS, max_files_per_trigger)
-    digests = jobs.source_digest_stream(profs, posts, source, seconds, slack_seconds).select(
-        "window_start",
-        "user_id",
-        (F.col("window_start") + F.make_dt_interval(secs=F.lit(float(seconds)))).alias("ts"),
-        "value",
-    )
-    rejected = (
-        jobs.rejected_stream(profs, records.parse_profiles)
-        .withColumn("topic", F.lit("profiles"))
-        .unionByName(jobs.rejected_stream(posts, records.parse_posts).withColumn("topic", F.lit("posts")))
-    )
-    with _state_partitions(spark, state_partitions):
-        queries = [
+
+    def start(*landed: DataFrame) -> list[StreamingQuery]:
+        profs, posts = map(messages_view, landed)
+        digests = jobs.source_digest_stream(profs, posts, source, seconds, slack_seconds).select(
+            "window_start",
+            "user_id",
+            (F.col("window_start") + F.make_dt_interval(secs=F.lit(float(seconds)))).alias("ts"),
+            "value",
+        )
+        rejected = (
+            jobs.rejected_stream(profs, records.parse_profiles)
+            .withColumn("topic", F.lit("profiles"))
+            .unionByName(jobs.rejected_stream(posts, records.parse_posts).withColumn("topic", F.lit("posts")))
+        )
+        return [
             _parquet_sink(digests, f"{out}/digests", f"{out}/_checkpoints/digests"),
             write_message_table(
                 rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", partition_by=["topic"]
             ),
         ]
-    _run(queries)
+
+    _replay(spark, tables_dir, [PROFILES, POSTS], out, max_files_per_trigger, state_partitions, start)
     table = read_message_table(spark, f"{out}/digests", schema="window_start TIMESTAMP, user_id STRING, ts TIMESTAMP, value STRING")
     return table.select("window_start", "user_id", "value")
 
@@ -162,12 +191,12 @@ def user_window_cogroup_stream(
     """Stream both topics; per closed window and user, profiles and posts that arrived in time."""
     check_seconds(seconds)
     out = output or run_folder(spark, "user_window_cogroup_stream")
-    profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
-    posts = _messages(spark, tables_dir, POSTS, max_files_per_trigger)
-    counts = jobs.cogroup_stream(profs, posts, seconds, slack_seconds)
-    with _state_partitions(spark, state_partitions):
-        queries = [_parquet_sink(counts, f"{out}/counts", f"{out}/_checkpoints/counts")]
-    _run(queries)
+
+    def start(*landed: DataFrame) -> list[StreamingQuery]:
+        counts = jobs.cogroup_stream(*map(messages_view, landed), seconds, slack_seconds)
+        return [_parquet_sink(counts, f"{out}/counts", f"{out}/_checkpoints/counts")]
+
+    _replay(spark, tables_dir, [PROFILES, POSTS], out, max_files_per_trigger, state_partitions, start)
     return read_message_table(
         spark, f"{out}/counts", schema="window_start TIMESTAMP, user_id STRING, profiles BIGINT, posts BIGINT"
     )
@@ -186,11 +215,12 @@ def popular_profile_windows_stream(
     """Stream profiles; per closed window, each account with at least ``threshold`` followers."""
     check_seconds(seconds)
     out = output or run_folder(spark, "popular_profile_windows_stream")
-    profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
-    rows = jobs.popular_profile_windows_stream(profs, threshold, seconds, slack_seconds)
-    with _state_partitions(spark, state_partitions):
-        queries = [_parquet_sink(rows, f"{out}/windows", f"{out}/_checkpoints/windows")]
-    _run(queries)
+
+    def start(landed: DataFrame) -> list[StreamingQuery]:
+        rows = jobs.popular_profile_windows_stream(messages_view(landed), threshold, seconds, slack_seconds)
+        return [_parquet_sink(rows, f"{out}/windows", f"{out}/_checkpoints/windows")]
+
+    _replay(spark, tables_dir, [PROFILES], out, max_files_per_trigger, state_partitions, start)
     return read_message_table(
         spark,
         f"{out}/windows",
@@ -212,14 +242,15 @@ def popular_profiles_topic(
     returns the message table read back.
     """
     out = output or run_folder(spark, "popular_profiles_topic")
-    profs = _messages(spark, tables_dir, PROFILES, max_files_per_trigger)
-    messages, rejected = jobs.popular_profiles_stream(profs, threshold)
-    with _state_partitions(spark, state_partitions):
-        queries = [
+
+    def start(landed: DataFrame) -> list[StreamingQuery]:
+        messages, rejected = jobs.popular_profiles_stream(messages_view(landed), threshold)
+        return [
             _parquet_sink(messages, f"{out}/messages", f"{out}/_checkpoints/messages"),
             _parquet_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
         ]
-    _run(queries)
+
+    _replay(spark, tables_dir, [PROFILES], out, max_files_per_trigger, state_partitions, start)
     return read_message_table(spark, f"{out}/messages")
 
 
@@ -271,10 +302,11 @@ def message_table_roundtrip(
 ) -> DataFrame:
     """Publish each distinct profile message once into a message table and read it back."""
     out = output or run_folder(spark, "message_table_roundtrip")
-    landed = stream_landed(spark, tables_dir, PROFILES, max_files_per_trigger)
-    with _state_partitions(spark, state_partitions):
-        queries = [_parquet_sink(jobs.message_copies(landed), f"{out}/messages", f"{out}/_checkpoints/messages")]
-    _run(queries)
+
+    def start(landed: DataFrame) -> list[StreamingQuery]:
+        return [_parquet_sink(jobs.message_copies(landed), f"{out}/messages", f"{out}/_checkpoints/messages")]
+
+    _replay(spark, tables_dir, [PROFILES], out, max_files_per_trigger, state_partitions, start)
     return read_message_table(spark, f"{out}/messages")
 
 
@@ -288,13 +320,10 @@ def latest_profiles_upsert(
     """Merge the profile stream into a current-profile table (one row per account)."""
     out = output or run_folder(spark, "latest_profiles_upsert")
     table = jobs.ProfileTable(f"{out}/table")
-    profs = jobs.parsed_profiles_stream(_messages(spark, tables_dir, PROFILES, max_files_per_trigger))
-    with _state_partitions(spark, state_partitions):
-        query = (
-            profs.writeStream.foreachBatch(table.merge)
-            .option("checkpointLocation", f"{out}/_checkpoints/merge")
-            .trigger(availableNow=True)
-            .start()
-        )
-    _run([query])
+
+    def start(landed: DataFrame) -> list[StreamingQuery]:
+        profs = jobs.parsed_profiles_stream(messages_view(landed)).writeStream.foreachBatch(table.merge)
+        return [profs.option("checkpointLocation", f"{out}/_checkpoints/merge").trigger(availableNow=True).start()]
+
+    _replay(spark, tables_dir, [PROFILES], out, max_files_per_trigger, state_partitions, start)
     return table.read(spark)

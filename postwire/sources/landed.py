@@ -17,6 +17,7 @@ and a batch scan reads only the columns a job selects.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,11 @@ def _is_local_file(path: str) -> bool:
 
 
 def stream_landed(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    files: list[str] | None = None,
 ) -> DataFrame:
     """File stream over one landed table.
 
@@ -58,14 +63,18 @@ def stream_landed(
     land) or, on the local file system, a single ``<name>.parquet`` file,
     which is streamed from its folder with a file-name filter.  Files are
     taken oldest first, so a landing that writes files in arrival order is
-    replayed in arrival order.
+    replayed in arrival order.  With ``files`` only files of these names are read.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    # a file counts as new however much older it is than those read before
+    reader = spark.readStream.schema(SCHEMAS[name]).options(latestFirst="false", maxFileAge="36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_local_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if files is not None:
+        names = [re.sub(r"([][{}*?,\\])", r"\\\1", file.rsplit("/", 1)[-1]) for file in files]
+        reader = reader.option("pathGlobFilter", "{" + ",".join(names or ["no file"]) + "}")
     return reader.parquet(path)
 
 
