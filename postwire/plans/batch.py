@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwire.functions.windows import check_seconds
-from postwire.operators import audience, delivery, digest, profiles, records, sketches, words
+from postwire.operators import audience, deletions, delivery, digest, influence, profiles, records, sketches, words
 from postwire.session import run_folder
 from postwire.sources.landed import KAFKA_RECORDS, POSTS, PROFILES, messages_view, read_landed
 from postwire.sources.message_table import read_message_table
@@ -175,6 +175,11 @@ def top_words_per_window(spark: SparkSession, tables_dir: str, seconds: int = 36
     return words.top_words(windowed_word_counts(spark, tables_dir, seconds), k)
 
 
+def trending_words(spark: SparkSession, tables_dir: str, seconds: int = 3600, past_windows: int = 24, k: int = 20) -> DataFrame:
+    """Per window, the ``k`` words that jump most above their level in the ``past_windows`` windows before."""
+    return words.trending(windowed_word_counts(spark, tables_dir, seconds), seconds, past_windows, k)
+
+
 def user_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's word counts over the whole post history."""
     return words.user_word_counts(load_keyed_posts(spark, tables_dir))
@@ -275,6 +280,32 @@ def posts_by_popular_profiles(spark: SparkSession, tables_dir: str, threshold: i
     return profiles.posts_by_popular(load_keyed_profiles(spark, tables_dir), load_keyed_posts(spark, tables_dir), threshold, seconds)
 
 
+def posts_with_author_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post with the latest profile that its author had when posting."""
+    return profiles.posts_with_profiles(load_keyed_profiles(spark, tables_dir), load_keyed_posts(spark, tables_dir))
+
+
+def quote_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by their influence among those who quote each other."""
+    return influence.influence(influence.quotes(_records(spark, tables_dir)))
+
+
+# ----------------------------------------------------------------- deletions
+
+
+def deleted_posts_purge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the post history without the posts that delete notices name, and return it read back.
+
+    Writes each message once below ``<output>/outcome=...``: ``remaining``,
+    ``deleted`` (without its payload) or ``unchecked`` (no id to check).
+    """
+    out = output or run_folder(spark, "deleted_posts_purge")
+    checked = deletions.checked_posts(_messages(spark, tables_dir, POSTS), deletions.deleted_post_ids(_records(spark, tables_dir)))
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    history = spark.read.schema("message_id STRING, publish_time TIMESTAMP, data STRING, outcome STRING").parquet(out)
+    return history.where(F.col("outcome") == deletions.REMAINING).drop("outcome")
+
+
 # ------------------------------------------------------------------ delivery
 
 
