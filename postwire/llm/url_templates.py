@@ -2,10 +2,11 @@
 
 The paths of each host form a tree. Segments that vary, such as numbers and names
 that hardly repeat, become wildcards, so each node stands for a template. URLs that
-a rule decides are the labelled examples. A node's share of blocked examples is
-smoothed towards that of its parent, and a node that doesn't differ from its parent
-by more than chance merges with it. URLs whose template is mostly blocked are
-blocked.
+a rule decides are the labelled examples. What is expected of a node comes from the
+same template on all hosts, shifted by how the node above it differs on its host.
+Branches below one node that don't differ from it by more than chance merge with it,
+the others with those that have a similar share of blocked examples. URLs whose template is
+mostly blocked are blocked. A branch ends where its examples agree.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Levels of the tree below the host; deeper segments belong to the template above them.
-DEPTH = 2
+from postwire.session import checkpoint_root
+
 #: URLs, and share of its siblings' URLs, that a segment needs on its host or on all hosts together to stand in a template as it is.
 LEAST_URLS, LEAST_SHARE = 5, 0.02
-#: Examples that a parent's share weighs as much as, and deviations by which a node must differ from it.
-PRIOR, DEVIATIONS = 5.0, 2.0
+#: Examples that the expected share weighs as much as, and examples and deviations by which a branch must differ from it.
+PRIOR, LEAST_EXAMPLES, DEVIATIONS = 2.0, 3, 2.0
 #: Share of blocked examples from which a template is rejected.
 REJECTED = 0.7
 
@@ -60,29 +61,77 @@ def _frequent(nodes: DataFrame, parent: list[str]) -> DataFrame:
     return often.select(*parent, "segment")
 
 
-def _templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, urls, ...) with ``template``: an array of segments, wildcards for those that vary."""
+COUNTS = ["urls", "examples", "blocked"]
+
+
+def _sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in COUNTS]
+
+
+def _judged(branches: DataFrame, parent: list[str], name: str) -> DataFrame:
+    """``branches`` with the share of blocked URLs to go by as ``name``, in place of ``expected``."""
+    share = F.col("blocked") / F.greatest("examples", F.lit(1))
+    spread = F.sqrt(F.col("expected") * (1 - F.col("expected")) / F.greatest("examples", F.lit(1)))
+    differs = (F.col("examples") >= LEAST_EXAMPLES) & (F.abs(share - F.col("expected")) > DEVIATIONS * spread)
+    # branches that differ are alike if their shares lie in the same fifth
+    sided = branches.withColumn("side", F.when(differs, F.least(F.floor(5 * share), F.lit(4))).otherwise(-1))
+    alike = sided.filter("side >= 0").groupBy(*parent, "side").agg(F.sum("examples").alias("all"), F.sum("blocked").alias("bad"))
+    merged = (F.col("bad") + PRIOR * F.col("expected")) / (F.col("all") + PRIOR)
+    return sided.join(alike, [*parent, "side"], "left").withColumn(name, F.coalesce(merged, "expected")).drop("side", "all", "bad", "expected")
+
+
+def _odds(share: Column) -> Column:
+    inside = F.least(F.greatest(share, F.lit(0.001)), F.lit(0.999))
+    return F.log(inside / (1 - inside))
+
+
+def _grown(rows: DataFrame, level: int) -> DataFrame:
+    """Paths one segment further down the tree: with a longer ``template`` and the shares of its nodes.
+
+    ``everywhere`` is the share of the template on all hosts, ``here`` that on the
+    path's own. ``mixed`` tells if the template has examples of both kinds.
+    """
+    rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+    nodes = rows.groupBy("host", "template", "segment", "everywhere", "here").agg(*_sums()).checkpoint()
+    counted = nodes.select("host", "template", "segment", F.col("urls").alias("n"))
+    own = _frequent(counted, ["host", "template"]).withColumn("own", F.lit(True))
+    # what is common elsewhere means the same on a host with few URLs
+    common = _frequent(counted, ["template"]).withColumn("common", F.lit(True))
+    literal = nodes.join(own, ["host", "template", "segment"], "left").join(common, ["template", "segment"], "left")
+    part = F.when(F.col("own") | F.col("common"), F.col("segment")).otherwise("*")
+    named = literal.withColumn("part", part).drop("own", "common").checkpoint()
+    of_all = named.groupBy("template", "part", F.col("everywhere").alias("expected")).agg(*_sums())
+    of_all = _judged(of_all, ["template"], "share").select("template", "part", "share", F.expr("blocked > 0 AND blocked < examples").alias("mixed"))
+    of_host = named.groupBy("host", "template", "part", "everywhere", "here").agg(*_sums()).join(of_all, ["template", "part"])
+    shifted = 1 / (1 + F.exp(-(_odds(F.col("share")) + _odds(F.col("here")) - _odds(F.col("everywhere")))))
+    of_host = _judged(of_host.withColumn("expected", shifted).drop("everywhere", "here", "share"), ["host", "template"], "own_share")
+    below = named.select("host", "template", "segment", "part").join(of_host.drop(*COUNTS), ["host", "template", "part"]).join(of_all.drop("mixed"), ["template", "part"])
+    grown = rows.drop("everywhere", "here", "mixed").join(below, ["host", "template", "segment"])
+    longer = F.concat("template", F.lit("/"), "part")
+    return grown.select("host", "path", "segments", *COUNTS, longer.alias("template"), F.col("share").alias("everywhere"), F.col("own_share").alias("here"), "mixed").checkpoint()
+
+
+def _learned(paths: DataFrame) -> DataFrame:
+    """``host, path, here``: the share of blocked URLs to expect of each of ``paths`` (host, path and counts)."""
+    examples, blocked = paths.agg(F.sum("examples"), F.sum("blocked")).first()
+    root = F.lit(blocked / examples if examples else 0.0)
+    hosts = _judged(paths.groupBy("host").agg(*_sums()).withColumn("expected", root), [], "here").select("host", "here")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    tree = paths.withColumns({"segments": segments, "template": F.array().cast("array<string>")})
-    for level in range(DEPTH):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        nodes = tree.filter("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("urls").alias("n"))
-        own = _frequent(nodes, ["host", "template"])
-        # what is common elsewhere means the same on a host with few URLs
-        common = nodes.join(_frequent(nodes, ["template"]), ["template", "segment"], "left_semi")
-        literal = own.union(common.select(own.columns)).distinct()
-        tree = tree.join(literal.select("host", "template", "segment", F.lit(True).alias("literal")), ["host", "template", "segment"], "left")
-        part = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.when(F.col("literal"), F.col("segment")).otherwise("*")))
-        tree = tree.withColumn("template", F.concat("template", part)).drop("literal")
-    return tree.drop("segment", "segments")
-
-
-def _purity(parent: Column) -> Column:
-    """Smoothed share of blocked examples, or the parent's if the node's own doesn't differ from it."""
-    share = (F.col("blocked") + PRIOR * parent) / (F.col("examples") + PRIOR)
-    chance = DEVIATIONS * F.sqrt(parent * (1 - parent) / F.greatest("examples", F.lit(1)) + 1e-4)
-    raw = F.col("blocked") / F.greatest("examples", F.lit(1))
-    return F.when((F.col("examples") > 0) & (F.abs(raw - parent) > chance), share).otherwise(parent)
+    mixed = F.lit(bool(examples and 0 < blocked < examples))
+    rows = paths.withColumns({"segments": segments, "template": F.lit(""), "everywhere": root, "mixed": mixed}).join(hosts, "host").checkpoint()
+    level, ended = 0, []
+    while True:
+        goes_on = F.col("mixed") & (F.size("segments") > level)
+        ended.append(rows.filter(~goes_on).select("host", "path", "here"))
+        rows = rows.filter(goes_on)
+        if rows.isEmpty():
+            break
+        rows = _grown(rows, level)
+        level += 1
+    every = ended[0]
+    for more in ended[1:]:
+        every = every.union(more)
+    return every
 
 
 def judged_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
@@ -92,23 +141,14 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     of the URL's template. Null, empty and unusual URLs have an empty host and path
     and are judged alike. Without any rule every URL is allowed.
     """
+    checkpoint_root(pages.sparkSession)
     given = pages.drop("host", "path", "rule", "verdict").columns
     host, path = host_and_path(F.col("url"))
-    parsed = pages.select(*given, host.alias("host"), path.alias("path"))
+    parsed = pages.select(F.struct(*given).alias("row"), host.alias("host"), path.alias("path"))
     parsed = parsed.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    paths = parsed.groupBy("host", "path").agg(
-        F.count("*").alias("urls"), F.count("found").alias("examples"), F.count(F.when(F.col("found.verdict") == "block", 1)).alias("blocked")
-    )
-    tree = _templates(paths)
-    nodes = tree.groupBy("host", "template").agg(*(F.sum(c).alias(c) for c in ("examples", "blocked")))
-    sums = [F.sum(c).alias(c) for c in ("examples", "blocked")]
-    # the same template on all hosts is the parent of each host's own; all URLs together are the root
-    blocked, examples = parsed.agg(F.count(F.when(F.col("found.verdict") == "block", 1)), F.count("found")).first()
-    root = F.lit(blocked / examples if examples else 0.0)
-    everywhere = nodes.groupBy("template").agg(*sums).select("template", _purity(root).alias("parent"))
-    rejected = nodes.join(everywhere, "template").select("host", "template", (_purity(F.col("parent")) >= REJECTED).alias("rejected"))
-    verdicts = tree.join(rejected, ["host", "template"]).select("host", "path", "rejected")
-    learned = F.when(F.col("rejected"), "block").otherwise("allow")
-    return parsed.join(verdicts, ["host", "path"]).select(
-        *given, "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", learned).alias("verdict")
+    blocks = F.count(F.when(F.col("found.verdict") == "block", 1))
+    paths = parsed.groupBy("host", "path").agg(F.count("*").alias("urls"), F.count("found").alias("examples"), blocks.alias("blocked")).checkpoint()
+    learned = F.when(F.col("here") >= REJECTED, "block").otherwise("allow")
+    return parsed.join(_learned(paths), ["host", "path"]).select(
+        "row.*", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", learned).alias("verdict")
     )

@@ -233,6 +233,22 @@ def test_url_rules_and_templates(spark):
     assert [x[3] for x in got[-2:]] == ["block", "allow"]  # learned on other hosts
 
 
+def test_templates_tell_pages_apart_by_a_deep_segment(spark):
+    # made-up shops: only the fourth segment tells advertisements from help pages
+    rules = [UrlRule("allow", "com", "/"), *(UrlRule("block", "com", f"/en/{i}/area/ads/") for i in range(60))]
+    urls = [f"http://shop{i % 12}.com/en/{i}/area/{kind}/{i}" for i in range(60) for kind in ("ads", "help")]
+    asked = ["http://new.net/en/99/area/ads/7", "http://new.net/en/99/area/help/7", "http://new.net/en/99", "http://new.net/" + "x/" * 3000]
+    # these columns clash with names that the operator uses
+    rows = [(i, url, "own", "own") for i, url in enumerate([*urls, *urls, *asked])]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, rejected string, found string")
+    got = judged_urls(table, rules)
+    assert got.columns == [*table.columns, "host", "path", "rule", "verdict"]
+    rows = got.orderBy("page_id").collect()
+    assert [r.verdict for r in rows[-4:]] == ["block", "allow", "allow", "allow"]
+    assert len(rows) == table.count() and {(r.rejected, r.found) for r in rows} == {("own", "own")}
+    assert judged_urls(table.limit(0), rules).count() == 0
+
+
 def test_lexicon_finds_misspelled_words():
     lexicon = Lexicon(["grumbler", "oaf"])
     words = ["grumbler", "grumblers", "grumbbler", "grombler", "grumler", "gromblir", "rumbler", "oaf", "oef", ""]
