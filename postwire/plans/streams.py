@@ -37,6 +37,7 @@ from postwire.sources.message_table import read_message_table, write_message_tab
 from postwire.sources.text_files import read_windowed_text, stream_windowed_text
 from postwire.streaming import jobs
 from postwire.streaming.arrival import arrival_order
+from postwire.streaming.flat_topics import FlatTopics, split_posts
 
 log = logging.getLogger(__name__)
 
@@ -293,6 +294,36 @@ def popular_authors_kafka(
     return read_message_table(spark, f"{out}/records", schema="ts TIMESTAMP, key STRING, value STRING")
 
 
+def flat_topics_from_kafka(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    input_servers: str | None = None,
+    input_topic: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Split each full post into a flat post and a flat profile message, in two tables that grow together.
+
+    Reads the live topic ``input_topic`` from its earliest offset if ``input_servers``
+    are given, else the landed Kafka records.  Records without a post or an author go to
+    the quarantine.  Returns both messages of each record, read back from
+    ``<output>/tables``.
+    """
+    out = output or run_folder(spark, "flat_topics_from_kafka")
+    if input_servers and input_topic:
+        posts = read_kafka(spark, input_servers, input_topic)
+    else:
+        posts = jobs.distinct_records(stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files_per_trigger))
+    tables = FlatTopics(f"{out}/tables")
+    with _state_partitions(spark, state_partitions):
+        query = split_posts(posts).writeStream.foreachBatch(tables.append).option("checkpointLocation", f"{out}/_checkpoints/split")
+        queries = [query.trigger(availableNow=True).start()]
+    _run(queries)
+    profiles = tables.read(spark, "profiles").withColumnRenamed("value", "profile").drop("ts")
+    return tables.read(spark, "posts").withColumnRenamed("value", "post").join(profiles, records.KAFKA_KEY)
+
+
 def message_table_roundtrip(
     spark: SparkSession,
     tables_dir: str,
