@@ -28,7 +28,7 @@ MEAN_CHUNK, LEAST_CHUNK, WINDOW = 1024, 256, 32
 #: Text bytes that are cut at a time, and chunk bytes that a worker remembers.
 BATCH_BYTES, REMEMBERED_BYTES = 2 << 20, 8 << 20
 #: Texts answered at a time, and words that a worker remembers for encoding new chunks.
-ROWS, REMEMBERED_WORDS = 256, 300_000
+ROWS, REMEMBERED_WORDS = 256, 150_000
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
