@@ -35,8 +35,7 @@ from postwire.sources.kafka import read_kafka, write_kafka
 from postwire.sources.landed import KAFKA_RECORDS, POSTS, PROFILES, messages_view, stream_landed
 from postwire.sources.message_table import read_message_table, write_message_table
 from postwire.sources.text_files import read_windowed_text, stream_windowed_text
-from postwire.streaming import jobs
-from postwire.streaming.arrival import arrival_order
+from postwire.streaming import arrival, copies, jobs
 from postwire.streaming.flat_topics import FlatTopics, split_posts
 
 log = logging.getLogger(__name__)
@@ -47,14 +46,16 @@ _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enab
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
+def _state_partitions(spark: SparkSession, partitions: int | None, backlog: int = 0):
     """Start queries with ``partitions`` state partitions (default: the cluster's cores).
 
     A stream fixes its number of state partitions from the session's shuffle
     partitions when it first starts and keeps it in its checkpoint.  Unless
     the session names a state store, queries start with RocksDB, which keeps
-    message-id and window state off the JVM heap.  The session settings are
-    restored once the queries have started.
+    message-id and window state off the JVM heap.  A micro-batch of ``backlog``
+    bytes that is more than these partitions can hold gets more tasks to choose
+    first copies in.  The session settings are restored once the queries have
+    started.
     """
     wanted = partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": str(int(wanted))}
@@ -62,6 +63,9 @@ def _state_partitions(spark: SparkSession, partitions: int | None):
         settings[_STATE_PROVIDER] = _ROCKSDB_PROVIDER
         # Commit each batch as a change log instead of uploading state snapshots.
         settings[_CHANGELOG] = "true"
+    tasks = -(-backlog // arrival.BYTES_PER_CORE)
+    if tasks > wanted and spark.conf.get(copies.TASKS_SETTING, None) is None:
+        settings[copies.TASKS_SETTING] = str(tasks)
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -97,13 +101,22 @@ def _replay(
     start: Callable[..., list[StreamingQuery]],
 ) -> None:
     """Run the queries that ``start`` makes of the landed message tables, in order of arrival."""
-    for files in arrival_order(spark, tables_dir, names, f"{out}/_checkpoints/read", max_files):
-        landed = [stream_landed(spark, tables_dir, name, files=some) for name, some in zip(names, files, strict=True)]
-        with _state_partitions(spark, state_partitions):
+    for parts in arrival.arrival_order(spark, tables_dir, names, f"{out}/_checkpoints/read", max_files):
+        landed = [stream_landed(spark, tables_dir, name, files=part.files) for name, part in zip(names, parts, strict=True)]
+        with _state_partitions(spark, state_partitions, max(part.size for part in parts)):
             queries = start(*landed)
         _run(queries)
 
 
+def _landed_records(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
+    """The landed Kafka records; a backlog comes in micro-batches that the cluster's tasks can hold.
+
+    Copies of a record are identical, so it doesn't matter which batch holds the first.
+    """
+    max_bytes = arrival.BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files, max_bytes_per_trigger=max_bytes)
+
+
 def word_count_text_files(
     spark: SparkSession,
     tables_dir: str,
@@ -281,7 +294,7 @@ def popular_authors_kafka(
     if live:
         posts = read_kafka(spark, input_servers, input_topic)
     else:
-        posts = stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files_per_trigger)
+        posts = _landed_records(spark, tables_dir, max_files_per_trigger)
     keyed, rejected = jobs.popular_authors_stream(posts, threshold, landed_copies=not live)
     with _state_partitions(spark, state_partitions):
         queries = [
@@ -314,7 +327,7 @@ def flat_topics_from_kafka(
     if input_servers and input_topic:
         posts = read_kafka(spark, input_servers, input_topic)
     else:
-        posts = jobs.distinct_records(stream_landed(spark, tables_dir, KAFKA_RECORDS, max_files_per_trigger))
+        posts = jobs.distinct_records(_landed_records(spark, tables_dir, max_files_per_trigger))
     tables = FlatTopics(f"{out}/tables")
     with _state_partitions(spark, state_partitions):
         query = split_posts(posts).writeStream.foreachBatch(tables.append).option("checkpointLocation", f"{out}/_checkpoints/split")

@@ -56,6 +56,7 @@ def stream_landed(
     name: str,
     max_files_per_trigger: int | None = None,
     files: list[str] | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """File stream over one landed table.
 
@@ -64,12 +65,15 @@ def stream_landed(
     which is streamed from its folder with a file-name filter.  Files are
     taken oldest first, so a landing that writes files in arrival order is
     replayed in arrival order.  With ``files`` only files of these names are read.
+    A limit on files goes before one on bytes.
     """
     path = table_path(tables_dir, name)
     # a file counts as new however much older it is than those read before
     reader = spark.readStream.schema(SCHEMAS[name]).options(latestFirst="false", maxFileAge="36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if _is_local_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     if files is not None:
