@@ -2,10 +2,10 @@
 
 Several Hilbert curves run through random projections of the vectors. Spark
 range-partitions all vectors by their place on each curve, and each query is
-ranked against its neighbours there; the merged windows bound the distance of its
-last neighbour. The first curve also cuts the vectors into blocks of near ones. A
-query then goes to just those blocks that can hold a vector within its bound, which
-makes the result exact. Where the data have structure most blocks drop out;
+ranked against its neighbours there; the merged windows give its neighbours and
+bound the distance of the last. The first curve also cuts the vectors into blocks of
+near ones. A query then goes to just those blocks that can hold a vector within its
+bound, and what is nearer there is added, which makes the result exact. Where the data have structure most blocks drop out;
 vectors that are random in all directions leave none to drop.
 """
 
@@ -74,8 +74,8 @@ def _on_curves(vectors: DataFrame, fitted: np.ndarray) -> DataFrame:
     return vectors.mapInPandas(places, "id bigint, is_query boolean, vector array<double>, curve int, place bigint")
 
 
-def _bounds(placed: DataFrame, k: int) -> DataFrame:
-    """``id, bound`` for each query: no less than the distance of its k-th other vector."""
+def curve_neighbours(placed: DataFrame, k: int) -> DataFrame:
+    """``id, near, apart``: the ``k + 1`` nearest vectors to each query in its windows on all curves."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before: pd.DataFrame | None = None
@@ -95,11 +95,11 @@ def _bounds(placed: DataFrame, k: int) -> DataFrame:
 
     ordered = placed.repartitionByRange("curve", "place").sortWithinPartitions("curve", "place")
     merged = ordered.mapInPandas(windows, "id bigint, near bigint, apart double").groupBy("id", "near").agg(F.min("apart").alias("apart"))
-    nearest = F.row_number().over(Window.partitionBy("id").orderBy("apart"))
-    return merged.withColumn("n", nearest).filter(F.col("n") <= k + 1).groupBy("id").agg(F.when(F.count("*") > k, F.max("apart")).alias("bound"))
+    nearest = F.row_number().over(Window.partitionBy("id").orderBy("apart", "near"))
+    return merged.withColumn("n", nearest).filter(F.col("n") <= k + 1).drop("n")
 
 
-BLOCK = "ids binary, points binary, centre array<double>, radius double, reach double"
+BLOCK = "ids binary, points binary, bounds binary, centre array<double>, radius double, reach double"
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
@@ -111,7 +111,8 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
                 part = batch.iloc[start : start + size]
                 points = _matrix(part["vector"])
                 centre = points.mean(0)
-                row = [part["id"].to_numpy(np.int64).tobytes(), points.tobytes(), centre, _distances(centre, points).max(), part["bound"].max(skipna=False)]
+                ids, bounds = part["id"].to_numpy(np.int64), part["bound"].to_numpy(np.float64)
+                row = [ids.tobytes(), points.tobytes(), bounds.tobytes(), centre, _distances(centre, points).max(), bounds.max()]
                 yield pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
     return rows.repartitionByRange("place").sortWithinPartitions("place").select("id", "vector", "bound").mapInPandas(pack, BLOCK)
@@ -148,13 +149,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     fitted = _matrix(pd.Series([r[0] for r in distinct.select("vector").limit(FIT_ROWS).collect()]))
     placed = _on_curves(both, fitted).checkpoint()
     first = placed.filter("curve = 0")
-    query_blocks = _blocks(first.filter("is_query").join(_bounds(placed, k), "id", "left"), BLOCK_QUERIES)
+    neighbours = curve_neighbours(placed, k).checkpoint()
+    # the distance of a query's k-th other vector is no more than its bound
+    bounds = neighbours.groupBy("id").agg(F.when(F.count("*") > k, F.max("apart")).alias("bound"))
+    query_blocks = _blocks(first.filter("is_query").join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", limit)), BLOCK_QUERIES)
     vector_blocks = _blocks(first.filter("NOT is_query").withColumn("bound", F.lit(0.0)), BLOCK_VECTORS)
     q, v = query_blocks.alias("q"), vector_blocks.alias("v")
     between = F.sqrt(F.aggregate(F.zip_with("q.centre", "v.centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, x: a + x))
-    # a query without enough neighbours yet has no bound and goes everywhere
-    reachable = F.coalesce(between <= (F.col("q.radius") + F.col("v.radius") + F.col("q.reach")) * (1 + 1e-9), F.lit(True)) | F.isnan("q.reach")
-    met = q.join(v, reachable).select(*(F.col(f"{t}.{c}").alias(f"{t}_{c}") for t in "qv" for c in ("ids", "points")))
+    # a query without enough neighbours yet has an infinite bound and goes everywhere
+    reachable = between <= (F.col("q.radius") + F.col("v.radius") + F.col("q.reach")) * (1 + 1e-9)
+    met = q.join(v, reachable).select(*(F.col(f"{t}.{c}").alias(f"{t}_{c}") for t in "qv" for c in ("ids", "points", "bounds")))
     width = lengths["n"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,16 +166,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
             for pair in batch.itertuples():
                 ids, others = np.frombuffer(pair.q_ids, np.int64), np.frombuffer(pair.v_ids, np.int64)
                 points, near = (np.frombuffer(x, np.float64).reshape(-1, width) for x in (pair.q_points, pair.v_points))
-                rows = []
-                for query, point in zip(ids.tolist(), points, strict=True):
+                rows, last = [], min(k, len(near) - 1)
+                for query, point, bound in zip(ids.tolist(), points, np.frombuffer(pair.q_bounds), strict=True):
                     apart = _distances(point, near)
-                    close = np.flatnonzero(apart <= np.partition(apart, min(k, len(apart) - 1))[min(k, len(apart) - 1)])
+                    close = np.flatnonzero(apart <= min(bound, np.partition(apart, last)[last]))
                     best = close[np.lexsort((others[close], apart[close]))][: k + 1]
                     rows += [(query, i, d) for i, d in zip(others[best].tolist(), apart[best].tolist(), strict=True)]
                 yield pd.DataFrame(rows, columns=["query_id", "id", "score"])
 
     nearest = Window.partitionBy("query_id").orderBy("score", "id")
-    candidates = met.mapInPandas(search, "query_id bigint, id bigint, score double").withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
+    nearer = met.mapInPandas(search, "query_id bigint, id bigint, score double")
+    both_ways = neighbours.toDF("query_id", "id", "score").union(nearer).groupBy("query_id", "id").agg(F.min("score").alias("score"))
+    candidates = both_ways.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
     every_copy = candidates.join(distinct.select("id", "copies"), "id").select("query_id", F.explode("copies").alias("vec_id"), "score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     others = every_copy.filter("vec_id != query_id").withColumn("rank", rank).filter(F.col("rank") <= k)

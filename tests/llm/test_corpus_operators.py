@@ -218,6 +218,26 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_curves_alone_find_most_neighbours(spark):
+    """Held against brute force before the exact step: vectors in loose groups, as trained embeddings are."""
+    from postwire.llm import nearest_vectors as search
+
+    rng = np.random.default_rng(4)
+    table = np.repeat(rng.normal(size=(60, 24)), 50, axis=0) + 0.3 * rng.normal(size=(3000, 24))
+    asked = [i for i in range(len(table)) if i % 20 == 0]
+    rows = [(i, q, table[i].tolist()) for i in range(len(table)) for q in ([False, True] if i % 20 == 0 else [False])]
+    placed = search._on_curves(spark.createDataFrame(rows, "id bigint, is_query boolean, vector array<double>"), table)
+    found = defaultdict(set)
+    for r in search.curve_neighbours(placed, 10).collect():
+        found[r.id].add(r.near)
+    hits = 0
+    for q in asked:
+        apart = np.square(table - table[q]).sum(1)
+        apart[q] = np.inf
+        hits += len(found[q] & set(np.argsort(apart)[:10].tolist()))
+    assert hits >= 0.9 * 10 * len(asked)
+
+
 def test_url_rules_and_templates(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "shop.org", "/ads/"), UrlRule("block", "com", "/ads/")]
     urls = [None, "", "no-scheme.org/x", "http://A.ORG/x?y", "http://www.shop.org/ads/1#z", "http://shop.org", "http://xorg/a", "x://org/a"]
