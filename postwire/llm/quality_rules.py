@@ -77,13 +77,16 @@ def measures(docs: DataFrame) -> DataFrame:
     A null text has no words. ``word_chars`` are the characters within words.
     """
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumn("found_words", words(text)).withColumns({
-        "n_words": F.size("found_words").cast("long"),
-        "word_chars": F.length(F.array_join("found_words", "")).cast("long"),
+    found = "found_words"
+    while found in docs.columns:
+        found += "_"
+    return docs.withColumn(found, words(text)).withColumns({
+        "n_words": F.size(found).cast("long"),
+        "word_chars": F.length(F.array_join(found, "")).cast("long"),
         "n_symbols": symbols(text),
         "n_dup_lines": repeated_lines(text),
-        "n_repeat_words": repeated_words(F.col("found_words")),
-    })
+        "n_repeat_words": repeated_words(F.col(found)),
+    }).drop(found)
 
 
 class Rule(NamedTuple):
@@ -142,7 +145,7 @@ def judged(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     words and are rejected as too short. An empty table gives no rows.
     """
     rules = ordered_by_yield(docs, rules or default_rules())
-    return measures(docs).withColumn("kept", passes(rules)).drop("found_words")
+    return measures(docs).withColumn("kept", passes(rules))
 
 
 def good_documents(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
