@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is
 written as Parquet and read again as the next one's ``docs``. All but the last
 return the columns of ``docs``.
+
+An empty table gives an empty one. Null and empty texts have too few words and go
+with the first stage. Rows that repeat a document are near copies of each other, so
+only one with the smallest ``doc_id`` stays.
 """
 
 from __future__ import annotations
@@ -36,7 +40,10 @@ def toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that several documents share from all but one; ``n_chars`` follows the text."""
-    kept = drop_common_lines(docs).select(*docs.columns)
+    # the counts of lines that are added must not replace columns of the table
+    row = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    changed = drop_common_lines(docs.select("doc_id", "text", row))
+    kept = changed.select(*(c if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
