@@ -218,6 +218,30 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_nearest_vectors_by_length_type_and_sign_of_zero(spark):
+    """Very large and very small numbers, repeated rows, and vectors that are equal but for the sign of a zero."""
+    rng = np.random.default_rng(5)
+    points = [*(rng.normal(size=(60, 3)) * 10.0 ** rng.integers(-9, 9, size=(60, 1))).tolist(), [1e200, 1.0, 1.0], [0.0, 5.0, 1.0], [-0.0, 5.0, 1.0], [0.0, 5.0, 1.0]]
+    rows = [*enumerate(points), (3, points[3])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest_vectors(vectors, spark.createDataFrame([*enumerate(points)][::7] + [(62, points[62])], vectors.schema), 4).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    table = np.array([p for _, p in rows])
+    for q in {*range(0, len(points), 7), 62}:
+        apart = np.sqrt(np.square(table - points[q]).sum(1)).tolist()
+        assert got[q] == [(i, d) for d, i in sorted((d, i) for (i, _), d in zip(rows, apart, strict=True) if i != q)][:4]
+
+
+def test_equal_vectors_are_grouped_in_one_shuffle(spark, monkeypatch):
+    plans, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self: plans.append(self._jdf.queryExecution().executedPlan().toString()) or checkpoint(self))
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(50)], "vec_id bigint, embedding array<float>")
+    assert nearest_vectors(vectors, vectors.filter("vec_id < 5"), 3).count() == 15
+    assert "WindowGroupLimit" in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
+
+
 def test_curves_alone_find_most_neighbours(spark):
     """Held against brute force before the exact step: vectors in loose groups, as trained embeddings are."""
     from postwire.llm import nearest_vectors as search
