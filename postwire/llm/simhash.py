op11_simhash: shuffle the keys of fingerprints once, and make fewer of them

Symptom: Linking 0.51 GB of documents shuffled 303 MB, nearly all of it keys of fingerprints.
Evidence: Each fingerprint had about 33 keys, 7.8 million in all. They were shuffled once to be counted (103 MB) and again to be joined with the counts (171 MB), though few are shared.
Fix: One shuffle brings the fingerprints of a key together, where they are compared or, if the key is crowded, passed on to be refined; the count and the joins are gone. As candidates no longer move, the plan of keys now takes a candidate to cost less than a key, which leaves four keys here. Larger inputs get more keys. The groups found don't depend on the plan.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 379 -> 260 s, shuffle 0.43 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 94 MB; at 6 GB of input CPU 1868 -> 1300 s, shuffle 4.13 -> 1.34 GB, spill 1.91 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 0.6 GB of input CPU 298 -> 302 s, shuffle 0.41 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 201 -> 81 MB.

@@ -5,8 +5,9 @@ bits of some part, if the parts' allowances ``t``, each plus one, add up to
 ``DIFFERENCES + 1``. Correlated bits share a part, and dynamic programming gives each
 part the allowance that costs the fewest keys and expected candidates; a part may
 also get none. Both fingerprints then have a key in common: the bits set in both,
-which each reaches by clearing at most ``t`` of its own. Fingerprints with a common
-key are compared. Keys that very many share are refined by the bits outside the part.
+which each reaches by clearing at most ``t`` of its own. One shuffle brings the
+fingerprints with a common key together, where they are compared. Keys that very many
+share are refined by the bits outside the part.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ WORDS, SEED = 3, 42
 STRETCH = 1 << 20
 #: Fingerprints with a common key, above which the key is refined, unless fewer bits than this are left.
 CROWD, LEAST_BITS = 16384, 16
-#: Keys that cost as much as a candidate, which is joined, moved and compared; keys are only counted.
-CANDIDATE = 100
+#: Keys that cost as much as a candidate: keys are moved and sorted, candidates only compared where they already are.
+CANDIDATE = 0.1
 
 
 # -------------------------------------------------------------- fingerprints
@@ -207,14 +208,38 @@ def _near(key: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([x[i] for x in found] or [prints[:0]])) for i in (0, 1)], ["a", "b"])
 
 
-def _links_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    key = prints = np.zeros(0, np.int64)
-    for batch in batches:  # sorted by key; the last one may go on in the next batch
-        key, prints = (np.append(x, batch[c].to_numpy()) for x, c in ((key, "key"), (prints, "print")))
-        last = np.searchsorted(key, key[-1]) if key.size else 0
-        yield _near(key[:last], prints[:last])
-        key, prints = key[last:], prints[last:]
-    yield _near(key, prints)
+#: A near pair ``a, b``; or, with a ``way``, a fingerprint ``a`` and its key ``b`` that is to be refined.
+COMPARED = "a bigint, b bigint, way int"
+
+
+def _compared(keys: DataFrame, refined: list[int]) -> DataFrame:
+    """Links between the fingerprints of each key, or all its fingerprints if it is crowded and its way is in ``refined``."""
+    most = CROWD
+
+    def links(prints: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+        near = _near(key, prints)
+        return near.append_column("way", pa.nulls(len(near), pa.int32()))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prints, key, way = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        crowded = None
+        for batch in filter(len, batches):  # sorted by key; the last one may go on in the next batch
+            prints, key, way = (np.append(x, batch[c].to_numpy()) for x, c in ((prints, "print"), (key, "key"), (way, "way")))
+            latest = key[-1]
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            sizes = np.diff(starts, append=key.size)
+            crowds = ((sizes > most) | (key[starts] == crowded)) & np.isin(way[starts], refined)
+            if crowds.any():
+                crowded = key[starts[crowds][-1]]  # what follows of it goes the same way
+                apart = np.repeat(crowds, sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(x[apart]) for x in (prints, key, way)], ["a", "b", "way"])
+                prints, key, way = (x[~apart] for x in (prints, key, way))
+            last = np.searchsorted(key, latest)
+            yield links(prints[:last], key[:last])
+            prints, key, way = (x[last:] for x in (prints, key, way))
+        yield links(prints, key)
+
+    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(found, COMPARED)
 
 
 def _links(prints: DataFrame) -> DataFrame:
@@ -226,16 +251,12 @@ def _links(prints: DataFrame) -> DataFrame:
     while True:
         planned = [(way, part) for way, rest in enumerate(left) for part in bits.planned(rest, numbers)]
         ways = [[(n, part) for n, (way, part) in enumerate(planned) if way == at] for at in range(len(left))]
-        keys = _keys(rows, ways)
-        shared = keys.groupBy("key", "way").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
         left = [[b for b in left[way] if b not in part.bits] for way, part in planned]
-        crowded = (F.col("n") > CROWD) & F.col("way").isin([way for way, rest in enumerate(left) if len(rest) >= LEAST_BITS])
-        few = keys.join(shared.filter(~crowded), ["key", "way"]).select("key", "print").repartition("key").sortWithinPartitions("key")
-        links.append(few.mapInArrow(_links_of_keys, "a bigint, b bigint").checkpoint())
-        crowds = shared.filter(crowded)
-        if crowds.isEmpty():
+        compared = _compared(_keys(rows, ways), [way for way, rest in enumerate(left) if len(rest) >= LEAST_BITS]).checkpoint()
+        links.append(compared.filter("way IS NULL").select("a", "b"))
+        rows = compared.filter("way IS NOT NULL").select(F.col("a").alias("print"), "way", F.col("b").alias("key"))
+        if rows.isEmpty():
             break
-        rows = keys.join(crowds, ["key", "way"]).select("print", "way", "key").checkpoint()
         numbers = range(2, 3)  # halves leave the fewest bits
     every = links[0]
     for more in links[1:]:
